@@ -64,6 +64,26 @@ def parse_wall_clock(c: Column | str) -> Column:
                   F.substring(s, 1, 19).try_cast("timestamp_ntz"))
 
 
+def wall_epoch_seconds(c: Column | str) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock timestamp, by calendar arithmetic.
+
+    No time zone is involved, so the value grows with the wall-clock time even
+    across daylight-saving changes.
+    """
+    t = _col(c)
+    return (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 86400
+            + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
+
+
+def event_time(c: Column | str) -> Column:
+    """A wall-clock timestamp as a zoned timestamp with the same field values in UTC.
+
+    Streaming watermarks need the zoned type; the shift is the same for every
+    row, so order and distances between times are kept.
+    """
+    return F.timestamp_seconds(wall_epoch_seconds(c))
+
+
 def file_stem(c: Column | str) -> Column:
     """File name less its last extension: ``Orchid+Vale.v2.csv`` -> ``Orchid+Vale.v2``."""
     return F.regexp_replace(_col(c), r"[.][^./]*$", "")

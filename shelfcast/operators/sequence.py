@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.parsing import wall_epoch_seconds
+
 
 def hour_chunk(ts: str = "created_at", seconds: int = 3600) -> Column:
     """Chunk id for a wall-clock timestamp: consecutive ``seconds``-long slices.
@@ -22,10 +24,7 @@ def hour_chunk(ts: str = "created_at", seconds: int = 3600) -> Column:
     Computed from the calendar fields, not through a time zone, so the id never
     decreases as the wall-clock time grows.
     """
-    t = F.col(ts)
-    wall_seconds = (F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long") * 86400
-                    + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t))
-    return F.floor(wall_seconds / F.lit(seconds))
+    return F.floor(wall_epoch_seconds(ts) / F.lit(seconds))
 
 
 def row_window_sum(df: DataFrame, key: str, order: list[Column], value: str,

@@ -189,3 +189,16 @@ CHEAPEST_CTE = f"""cheapest AS (
     FROM offers WHERE sku IS NOT NULL) WHERE rn = 1)"""
 
 CHEAPEST_OFFER_SQL = f"WITH {SUPPLIER_CTE}, {CHEAPEST_CTE} SELECT * FROM cheapest"
+
+
+DAILY_PLANNING_RUN_SQL = f"""WITH {COVERAGE_CTE}, {SOURCING_CTE.replace(SUPPLIER_CTE + ',', '')}
+SELECT 'restock_recommendations' AS table_name, count(*) AS rows_written FROM restock
+UNION ALL SELECT 'sourcing_recommendations', count(*) FROM sourcing
+UNION ALL SELECT 'final_inventory_actions', (SELECT count(*) FROM restock) + (SELECT count(*) FROM sourcing)"""
+
+MASTER_DATA_REFRESH_SQL = """SELECT 'supplier_master' AS table_name, count(*) AS rows_written,
+       count(DISTINCT file_name) AS files FROM supplier_feed WHERE file_name LIKE '%.csv'
+UNION ALL SELECT 'my_stock', count(*), count(DISTINCT file_name) FROM stock_counts
+          WHERE file_name LIKE '%.csv'
+UNION ALL SELECT 'trend_data', count(*), count(DISTINCT file_name) FROM trend_feed
+          WHERE file_name LIKE '%.csv'"""
