@@ -7,11 +7,12 @@ returns a lazy DataFrame; ``*_SQL`` constants restate the result in DuckDB SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.operators import orders as O
 from shelfcast.operators import pages as PG
 from shelfcast.plans.sql_common import sql_decimal, sql_key, sql_money, sql_wall_clock
-from shelfcast.sources import tables
+from shelfcast.sources import order_api, tables
 
 RANGE_FROM = "2024-06-01"
 RANGE_TO = "2024-06-15"
@@ -141,3 +142,28 @@ per_line AS (
 SELECT order_id, CAST(sum(rows) AS BIGINT) AS line_rows, CAST(sum(versions) AS BIGINT) AS distinct_rows,
        count(*) AS distinct_lines
 FROM per_line GROUP BY order_id HAVING max(rows) >= 2"""
+
+
+def live_order_extract(spark: SparkSession, data_dir: str, slice_days: int = 7,
+                       transport: str = "recorded", **options: str) -> DataFrame:
+    """Order lines fetched from the paged order API, one date slice per task.
+
+    Covers the creation dates of the recorded extract slices.  With the default
+    ``recorded`` transport the API is replayed from the order-pages table of
+    ``data_dir``; pass ``transport="http"`` and ``base_url``/``token`` options
+    to read the live shop instead.
+    """
+    order_api.register(spark)
+    pages_path = tables.table_path(data_dir, "order_pages")
+    span = (tables.order_pages(spark, data_dir)
+            .agg(F.min("slice_from").alias("lo"), F.max("slice_to").alias("hi")).first())
+    if span["lo"] is None:
+        return spark.createDataFrame([], PG.order_lines_from_orders(
+            spark.read.format(order_api.SOURCE_NAME).schema(order_api.ORDER_ROW_SCHEMA)
+            .options(from_date="1970-01-01", to_date="1970-01-01", transport=transport,
+                     pages_path=pages_path).load()).schema)
+    raw = (spark.read.format(order_api.SOURCE_NAME)
+           .options(from_date=span["lo"], to_date=span["hi"], slice_days=str(slice_days),
+                    transport=transport, pages_path=pages_path, **options)
+           .load())
+    return PG.order_lines_from_orders(raw)

@@ -37,7 +37,7 @@ COVERAGE_DDL = ("sku string, stock_source string, on_hand double, avg_daily_sale
                 "days_sold bigint, days_coverage double, active boolean")
 RUN_DDL = ("run_id bigint, slice_from string, slice_to string, pages bigint, orders bigint, "
            "lines bigint, failed boolean, error_status int, first_fetched_at timestamp_ntz")
-POINT_DDL = "sku string, created_at timestamp_ntz, quantity double, order_date date"
+POINT_DDL = "sku string, created_at timestamp_ntz, quantity double, order_month date"
 VELOCITY_DDL = "sku string, units_per_day double, window_end timestamp_ntz"
 
 
@@ -172,8 +172,8 @@ def start_velocity(lines: DataFrame, sink: str, checkpoint: str, days: int = 30,
     Per-(sku, time) sums are kept in state only while they can still fall in
     the window: the event-time watermark trails the latest time by ``days``
     days, so a line older than that could never count again and is dropped.
-    Each micro-batch logs the changed sums by order date and rewrites the
-    per-SKU velocity from the last ``days`` + 1 dates of that log only.
+    Each micro-batch logs the changed sums by order month and rewrites the
+    per-SKU velocity from the months that overlap the window only.
     """
     spark = lines.sparkSession
     points = (lines.select(clean_text_key("sku").alias("sku"),
@@ -188,8 +188,9 @@ def start_velocity(lines: DataFrame, sink: str, checkpoint: str, days: int = 30,
     snap_log = f"{sink}/velocity"
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        updates = updates.withColumn("order_date", F.to_date("created_at")).persist()
-        keyed_log.write_batch(updates, batch_id, point_log, partition_by=["order_date"])
+        updates = (updates.withColumn("order_month", F.trunc(F.to_date("created_at"), "month"))
+                   .repartition("order_month").persist())
+        keyed_log.write_batch(updates, batch_id, point_log, partition_by=["order_month"])
         previous = keyed_log.read_log(spark, snap_log, VELOCITY_DDL, before_batch=batch_id)
         ends = [r[0] for r in previous.agg(F.max("window_end")).collect() if r[0] is not None]
         ends += [r[0] for r in updates.agg(F.max("created_at")).collect() if r[0] is not None]
@@ -200,7 +201,8 @@ def start_velocity(lines: DataFrame, sink: str, checkpoint: str, days: int = 30,
         start = end - dt.timedelta(days=days)
         recent = keyed_log.latest_rows(
             keyed_log.read_log(spark, point_log, POINT_DDL)
-            .where((F.col("order_date") >= F.lit(start.date())) & (F.col("_batch") <= batch_id)),
+            .where((F.col("order_month") >= F.lit(start.date().replace(day=1)))
+                   & (F.col("_batch") <= batch_id)),
             ["sku", "created_at"])
         snapshot = (recent.where(F.col("sku").isNotNull() & (F.col("created_at") >= F.lit(start)))
                     .groupBy("sku").agg((F.sum("quantity") / F.lit(float(days))).alias("units_per_day"))
