@@ -13,8 +13,8 @@ Transports are chosen by the ``transport`` option:
   goes in the header named by ``auth_header``); the next page comes from the
   ``Link`` header.
 * ``recorded`` - replays pages recorded in an order-pages Parquet table
-  (``pages_path``), serving each slice from the newest fully successful run
-  that covers it.  Used to rerun extracts offline and in tests.
+  (``pages_path``) for the runs that cover each slice (see
+  ``RecordedTransport``).  Used to rerun extracts offline and in tests.
 """
 
 from __future__ import annotations
@@ -101,14 +101,21 @@ class HttpTransport:
 
 
 class RecordedTransport:
-    """Serve a slice from recorded API pages, as the API would answer it now."""
+    """Serve a slice from recorded API pages, one recorded page per request.
+
+    ``replay=newest_successful`` (default) answers from the newest run covering
+    the slice whose pages all succeeded; ``replay=newest`` replays the newest
+    covering run exactly as recorded, error pages included, to reproduce a
+    failed extract.  Orders outside the slice are left out of each page.
+    """
 
     def __init__(self, options: dict):
         self.pages_path = options["pages_path"]
+        self.only_successful = options.get("replay", "newest_successful") == "newest_successful"
         self._served: dict = {}
 
     def first(self, slice_from: str, slice_to: str) -> str:
-        return f"recorded:{slice_from}:{slice_to}:1"
+        return f"recorded:{slice_from}:{slice_to}:0"
 
     def _pages(self, slice_from: str, slice_to: str) -> list[dict]:
         import pyarrow.compute as pc
@@ -123,29 +130,32 @@ class RecordedTransport:
                                            covering["fetched_at"].to_pylist()):
             ok, first = runs.get(run_id, (True, fetched))
             runs[run_id] = (ok and status == 200, min(first, fetched))
-        good = [(first, run_id) for run_id, (ok, first) in runs.items() if ok]
-        if not good:
+        usable = [(first, run_id) for run_id, (ok, first) in runs.items()
+                  if ok or not self.only_successful]
+        if not usable:
             return []
-        run_id = max(good)[1]
-        table = pq.read_table(self.pages_path, columns=["run_id", "page_id", "page_no", "orders"],
+        run_id = max(usable)[1]
+        table = pq.read_table(self.pages_path,
+                              columns=["run_id", "page_id", "page_no", "status", "orders"],
                               filters=[("run_id", "=", run_id)])
         return sorted(table.to_pylist(), key=lambda page: page["page_no"])
 
-    def _slice_orders(self, slice_from: str, slice_to: str) -> list[dict]:
+    def fetch(self, url: str):
+        _, slice_from, slice_to, index = url.split(":")
         key = (slice_from, slice_to)
         if key not in self._served:
-            self._served[key] = [o for p in self._pages(slice_from, slice_to)
-                                 for o in (p["orders"] or [])
-                                 if slice_from <= (o.get("created_at") or "")[:10] < slice_to]
-        return self._served[key]
-
-    def fetch(self, url: str):
-        _, slice_from, slice_to, page = url.split(":")
-        wanted = self._slice_orders(slice_from, slice_to)
-        index = int(page)
-        chunk = wanted[(index - 1) * PAGE_SIZE:index * PAGE_SIZE]
-        more = index * PAGE_SIZE < len(wanted)
-        return 200, chunk, (f"recorded:{slice_from}:{slice_to}:{index + 1}" if more else None)
+            self._served[key] = self._pages(slice_from, slice_to)
+        pages = self._served[key]
+        i = int(index)
+        if i >= len(pages):
+            return 200, [], None
+        recorded = pages[i]
+        if recorded["status"] != 200:
+            return recorded["status"], None, None
+        orders = [o for o in (recorded["orders"] or [])
+                  if slice_from <= (o.get("created_at") or "")[:10] < slice_to]
+        more = i + 1 < len(pages)
+        return 200, orders, (f"recorded:{slice_from}:{slice_to}:{i + 1}" if more else None)
 
 
 TRANSPORTS = {"http": HttpTransport, "recorded": RecordedTransport}
