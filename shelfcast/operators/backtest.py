@@ -31,8 +31,14 @@ def fit_and_score(split_rows: DataFrame, n_trees: int = 100, learning_rate: floa
 
     Returns the scored holdout rows and the checkpointed split rows they came from.
     """
-    checkpoint_root(split_rows.sparkSession)
+    spark = split_rows.sparkSession
+    checkpoint_root(spark)
     rows = split_rows.checkpoint(eager=True)
+    slots = 2 * spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < slots:
+        # Small inputs come out of adaptive coalescing in a few partitions; every
+        # boosting round scans them, so give each core two shares.
+        rows = rows.repartition(slots).checkpoint(eager=True)
     vec_cols = [F.coalesce(F.col(c).cast("double"),
                            F.lit(MISSING_PRICE if c == "avg_market_price" else 0.0)).alias(f"_f_{c}")
                 for c in MODEL_FEATURES]
