@@ -27,7 +27,7 @@ from shelfcast.plans import forecasting
 from shelfcast.plans.features import _candidates, backtest_rows
 from shelfcast.plans.planning import offers_table, stock_table, summary_table, trend_table
 from shelfcast.session import fresh_folder
-from shelfcast.sources import order_history, sinks, tables
+from shelfcast.sources import csv_folders, order_history, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -64,20 +64,40 @@ def daily_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None =
                    "table_name string, rows_written bigint")
 
 
-def master_data_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reload supplier, stock and trend files into their tables; report rows and files."""
-    out = _out(spark, out_dir, "master-data")
+def _refresh_master_tables(spark: SparkSession, supplier: DataFrame, stock: DataFrame,
+                           trend: DataFrame, out: str) -> DataFrame:
     rows = []
-    for table_name, feed, load in (
-            ("supplier_master", tables.supplier_feed(spark, data_dir), M.supplier_offers),
-            ("my_stock", tables.stock_counts(spark, data_dir), M.stock_rows),
-            ("trend_data", tables.trend_feed(spark, data_dir), M.trend_rows)):
+    for table_name, feed, load in (("supplier_master", supplier, M.supplier_offers),
+                                   ("my_stock", stock, M.stock_rows),
+                                   ("trend_data", trend, M.trend_rows)):
         written = sinks.replace_table(load(feed), f"{out}/{table_name}")
         files = feed.where(is_csv_file("file_name")).select("file_name").distinct().count()
         rows.append((table_name, written, files))
     return _report(spark, rows, "table_name string, rows_written bigint, files bigint")
 
 
+def master_data_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload supplier, stock and trend files into their tables; report rows and files."""
+    return _refresh_master_tables(spark, tables.supplier_feed(spark, data_dir),
+                                  tables.stock_counts(spark, data_dir),
+                                  tables.trend_feed(spark, data_dir),
+                                  _out(spark, out_dir, "master-data"))
+
+
+def master_data_refresh_from_folders(spark: SparkSession, supplier_dir: str, stock_dir: str,
+                                     trend_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same refresh, reading the three folders of CSV exports directly.
+
+    Each folder's ``.csv`` files are bound by header name (see
+    ``sources.csv_folders``); the tables written and the report are those of
+    ``master_data_refresh``.
+    """
+    return _refresh_master_tables(spark, csv_folders.read_feed_folder(spark, supplier_dir, "supplier"),
+                                  csv_folders.read_feed_folder(spark, stock_dir, "stock"),
+                                  csv_folders.read_feed_folder(spark, trend_dir, "trend"),
+                                  _out(spark, out_dir, "master-data"))
+
+
 def forecast_buy_list(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       run_time: dt.datetime | None = None) -> DataFrame:
     """Per-SKU forecasts turned into a tagged buy list, saved as a table and as CSV.
