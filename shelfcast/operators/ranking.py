@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.session import checkpoint_root
+
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
@@ -50,7 +52,9 @@ def dense_order_rank(df: DataFrame, order: list[Column], key_cols: list[str],
     Ties share a rank.  Distinct sort keys are ranked with their counts, then
     joined back, so the heavy side never needs a global sort.
     """
-    keys = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # Written once to the checkpoint folder: the ranking reads the keys twice.
+    checkpoint_root(df.sparkSession)
+    keys = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     ranked = with_rows_before(keys, order, F.col("_n"), partitions, "_before")
     ranks = ranked.select(*key_cols, (F.col("_before") + 1).cast("int").alias(out))
     return df.join(ranks, key_cols, "inner")
@@ -63,8 +67,12 @@ def exact_quantile(df: DataFrame, value: str, q: float, partitions: int | None =
     result is v_floor(h) + (h - floor(h)) * (v_ceil(h) - v_floor(h)).  Columns:
     ``value`` (null when n = 0) and ``n``.
     """
+    # One row per distinct value, read by the ranking, the total and the pick;
+    # written once to the checkpoint folder so the input plan runs once.
+    checkpoint_root(df.sparkSession)
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n")))
+              .groupBy(F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+              .checkpoint(eager=True))
     ranked = with_rows_before(counts, [F.col("_v").asc()], F.col("_n"), partitions, "_before")
     total = counts.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n"))
     h = F.lit(q) * (F.col("n") - 1)
