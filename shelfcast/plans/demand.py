@@ -15,6 +15,7 @@ from shelfcast.operators.orders import sales_events, valid_order_times
 from shelfcast.plans.sql_common import (
     CUT_CTE, DAILY_CTE, EVENTS_CTE, SUMMARY_CTE, VELOCITY_CTE, sql_wall_clock,
 )
+from shelfcast.session import checkpoint_root
 from shelfcast.sources import tables
 
 
@@ -35,6 +36,17 @@ def _velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.velocity(sales_events(lines), valid_order_times(lines))
 
 
+def recent_velocity(lines: DataFrame) -> DataFrame:
+    """Per-SKU velocity written once to the checkpoint folder.
+
+    Reports that compare each SKU with the fast-seller cut read the velocity
+    twice (for the cut and for the per-SKU join); it holds one row per SKU
+    sold in the window, so the stored copy is catalogue-sized.
+    """
+    checkpoint_root(lines.sparkSession)
+    return D.velocity(sales_events(lines), valid_order_times(lines)).checkpoint(eager=True)
+
+
 def daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units sold per SKU per calendar day, only days that have order rows."""
     return _daily(spark, data_dir).select("sku", "order_date", "quantity")
@@ -96,7 +108,7 @@ def approx_velocity_cut(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fast_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose recent units per day reach the fast-seller threshold."""
-    v = _velocity(spark, data_dir)
+    v = recent_velocity(tables.order_lines(spark, data_dir))
     return D.fast_movers(v, D.velocity_cut(v))
 
 
@@ -129,9 +141,9 @@ FROM events GROUP BY 1, 2"""
 def sku_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime sales, selling days, recent velocity and fast/forecastable flags per SKU."""
     lines = tables.order_lines(spark, data_dir)
-    events = sales_events(lines)
-    v = D.velocity(events, valid_order_times(lines))
-    return D.demand_profile(D.sales_summary(D.daily_sales(events)), v, D.velocity_cut(v))
+    v = recent_velocity(lines)
+    return D.demand_profile(D.sales_summary(D.daily_sales(sales_events(lines))), v,
+                            D.velocity_cut(v))
 
 
 SKU_DEMAND_PROFILE_SQL = f"""WITH {EVENTS_CTE}, {DAILY_CTE}, {SUMMARY_CTE}, {VELOCITY_CTE}, {CUT_CTE}

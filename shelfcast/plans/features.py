@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shelfcast.operators import demand as D
 from shelfcast.operators import features as FE
 from shelfcast.operators import planning as PL
-from shelfcast.operators.orders import sales_events, valid_order_times
+from shelfcast.operators.orders import sales_events
+from shelfcast.plans.demand import recent_velocity
 from shelfcast.plans.planning import (
     CHEAPEST_CTE, offers_table, stock_table, trend_table,
 )
@@ -179,7 +180,7 @@ def _candidates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     daily = D.daily_sales(events)
     rows = FE.daily_training_rows(daily)
     skus = rows.where(F.col("row_no") == 1).select("sku")
-    v = D.velocity(events, valid_order_times(lines))
+    v = recent_velocity(lines)
     cands = PL.buy_candidates(skus, trend_table(spark, data_dir),
                               PL.cheapest_offer(offers_table(spark, data_dir)),
                               stock_table(spark, data_dir), v, D.velocity_cut(v))
