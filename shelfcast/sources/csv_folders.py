@@ -75,15 +75,16 @@ def _plain_name(uri_name):
 def header_names(line: str, rename: dict[str, str] | None = None) -> list[str]:
     """Column names of one CSV header line: unquoted, renamed, repeats numbered.
 
-    A byte-order mark is dropped.  A name that repeats gets ``.1``, ``.2`` ...
-    on its later copies so that every column keeps its values.
+    A byte-order mark is dropped.  An empty name becomes ``_c<position>``, as
+    Spark names unnamed CSV columns.  A name that repeats gets ``.1``, ``.2``
+    ... on its later copies so that every column keeps its values.
     """
     rename = EXPORT_HEADER_NAMES if rename is None else rename
     raw = next(csv.reader([line.lstrip("\ufeff")]), [])
     names: list[str] = []
     seen: dict[str, int] = {}
-    for name in raw:
-        name = rename.get(name, name)
+    for position, name in enumerate(raw):
+        name = rename.get(name, name) or f"_c{position}"
         if name in seen:
             seen[name] += 1
             name = f"{name}.{seen[name]}"
@@ -93,6 +94,10 @@ def header_names(line: str, rename: dict[str, str] | None = None) -> list[str]:
     return names
 
 
+def _ref(name: str):
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def read_csv_folder(spark: SparkSession, folder: str, rename: dict[str, str] | None = None,
                     multi_line: bool = False) -> DataFrame:
     """All rows of the folder's ``.csv`` files as text columns plus ``file_name``.
@@ -118,7 +123,7 @@ def read_csv_folder(spark: SparkSession, folder: str, rename: dict[str, str] | N
                 .option("mode", "PERMISSIVE")
                 .csv(files)
                 .select(_plain_name(F.col("_metadata.file_name")).alias("file_name"),
-                        *[F.col(f"`{n}`") for n in names if n != "file_name"]))
+                        *[_ref(n) for n in names if n != "file_name"]))
         parts.append(part)
     if not parts:
         return spark.createDataFrame([], T.StructType([T.StructField("file_name", T.StringType())]))
@@ -131,10 +136,10 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     A column the rows lack, or a value that does not convert, is NULL.
     """
     present = set(rows.columns)
-    declared = [F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) if f.name in present
+    declared = [_ref(f.name).try_cast(f.dataType).alias(f.name) if f.name in present
                 else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
     names = {f.name for f in schema.fields}
-    return rows.select(*declared, *[F.col(f"`{c}`") for c in rows.columns if c not in names])
+    return rows.select(*declared, *[_ref(c) for c in rows.columns if c not in names])
 
 
 def read_feed_folder(spark: SparkSession, folder: str, kind: str,

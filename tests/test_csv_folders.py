@@ -49,6 +49,18 @@ def test_header_names_rename_and_number_repeats():
     assert csv_folders.header_names('﻿sku,"Quantity On Hand",bin,bin') == [
         "sku", "on_hand", "bin", "bin.1"]
     assert csv_folders.header_names("") == []
+    assert csv_folders.header_names("sku,,UnitCost,") == ["sku", "_c1", "unit_cost", "_c3"]
+
+
+def test_awkward_header_names(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "odd_headers")
+    os.makedirs(folder)
+    _write(os.path.join(folder, "x.csv"), ["sku", "", "note `a`", "a.b", "UnitCost"],
+           [["A", "1", "n", "d", "2"]])
+    rows = csv_folders.read_feed_folder(spark, folder, "supplier")
+    assert rows.columns == ["file_name", "sku", "available_quantity", "unit_cost",
+                            "lead_time_days", "_c1", "note `a`", "a.b"]
+    assert [tuple(r) for r in rows.collect()] == [("x.csv", "A", None, "2", None, "1", "n", "d")]
 
 
 def test_folder_rows_bound_by_name(spark, offer_folder):
