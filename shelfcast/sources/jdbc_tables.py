@@ -4,8 +4,9 @@ Shops that keep their order history and planning tables in a relational
 database read and write them here instead of as Parquet folders.  Reads are
 split into parallel range queries on a numeric, date or timestamp column, so
 no single task (and not the driver) pulls a whole table; when no bounds are
-given they come from one ``MIN``/``MAX`` query pushed to the database.  Writes report the
-rows written through an ``Observation`` collected in the same pass.
+given they come from one ``MIN``/``MAX`` query that the database answers.
+Writes report the rows written through an ``Observation`` collected in the
+same pass.
 """
 
 from __future__ import annotations
