@@ -27,7 +27,7 @@ from shelfcast.plans import forecasting
 from shelfcast.plans.features import _candidates, backtest_rows
 from shelfcast.plans.planning import offers_table, stock_table, summary_table, trend_table
 from shelfcast.session import fresh_folder
-from shelfcast.sources import csv_folders, order_history, sinks, tables
+from shelfcast.sources import csv_folders, jdbc_tables, order_history, sinks, tables
 
 log = logging.getLogger(__name__)
 
@@ -138,6 +138,28 @@ def order_page_ingest(spark: SparkSession, data_dir: str, history_dir: str | Non
     return spark.read.parquet(batch)
 
 
+def order_page_ingest_to_database(spark: SparkSession, data_dir: str, url: str, table: str,
+                                  properties: dict[str, str] | None = None,
+                                  skip_stored_orders: bool = True) -> DataFrame:
+    """Append the lines of every successful run to an order table in a database.
+
+    With ``skip_stored_orders`` (the default) orders whose id the table already
+    holds are left out, so running the same extract again stores nothing twice;
+    without it every line read is appended, as a plain append does.  The stored
+    ids are read by parallel range queries on ``order_id``.  Reports the lines
+    written.
+    """
+    good = PG.successful_pages(tables.order_pages(spark, data_dir))
+    lines = PG.order_lines_from_orders(PG.page_orders(good))
+    if skip_stored_orders and jdbc_tables.table_exists(spark, url, table, properties):
+        stored = jdbc_tables.read_jdbc_table(spark, url, table, properties,
+                                             partition_column="order_id")
+        lines = jdbc_tables.without_keys(lines, stored, ["order_id"])
+    written = jdbc_tables.append_jdbc_table(lines, url, table, properties)
+    log.info("%d lines saved to %s", written, table)
+    return _report(spark, [(table, written)], "table_name string, rows_written bigint")
+
+
 def order_lines_typed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the stored order history; write clean rows and quarantined rows apart."""
     out = _out(spark, out_dir, "typed-orders")

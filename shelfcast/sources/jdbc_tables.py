@@ -84,6 +84,16 @@ def append_jdbc_table(df: DataFrame, url: str, table: str,
     return _write(df, url, table, "append", properties, batch_size)
 
 
+def table_exists(spark: SparkSession, url: str, table: str,
+                 properties: dict[str, str] | None = None) -> bool:
+    """Whether ``table`` can be read; resolving its columns sends one empty query."""
+    try:
+        spark.read.format("jdbc").options(url=url, dbtable=table, **(properties or {})).load()
+    except Exception:
+        return False
+    return True
+
+
 def without_keys(df: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` are not yet in ``stored``: an idempotent append."""
     return df.join(stored.select(*keys), keys, "left_anti")

@@ -7,8 +7,10 @@ import uuid
 
 import pytest
 
-from shelfcast.plans import planning
+from shelfcast.operators import pages as PG
+from shelfcast.plans import jobs, planning
 from shelfcast.sources import jdbc_tables as J
+from shelfcast.sources import tables
 
 DERBY = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
 
@@ -53,3 +55,22 @@ def test_read_with_one_distinct_bound(spark, url):
     J.replace_jdbc_table(df, url, "same_key", DERBY)
     back = J.read_jdbc_table(spark, url, "same_key", DERBY, partition_column="k")
     assert sorted(r.v for r in back.collect()) == ["a", "b"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "odd"])
+def test_order_ingest_to_database_skips_stored_orders(spark, data_root, url, sf):
+    data = os.path.join(data_root, sf)
+    good = PG.successful_pages(tables.order_pages(spark, data))
+    expected = PG.order_lines_from_orders(PG.page_orders(good))
+    n = expected.count()
+
+    def run(skip):
+        report = jobs.order_page_ingest_to_database(spark, data, url, "orders", DERBY, skip)
+        return report.collect()[0]["rows_written"]
+
+    assert run(True) == n
+    assert run(True) == 0
+    stored = J.read_jdbc_table(spark, url, "orders", DERBY)
+    assert _rows(stored) == _rows(expected)
+    assert run(False) == n
+    assert J.read_jdbc_table(spark, url, "orders", DERBY).count() == 2 * n
