@@ -77,8 +77,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = SHINGL
     Null and empty texts match nothing. Items with the same text are all reported. Rows without
     an id are reported with a null id.
     """
-    items = saved(_with_shingles(benchmark.select("item_id", "text"), width).where(F.size("shingles") > 0)
-                  .withColumn("length", F.size("shingles")).withColumn("print", _simhash("shingles")))
+    items = saved(_with_shingles(benchmark.select("item_id", "text"), width)).where(F.size("shingles") > 0)
+    items = saved(items.withColumn("length", F.size("shingles")).withColumn("print", _simhash("shingles")))
     parts = items.select("item_id", "length", F.posexplode("shingles").alias("offset", "shingle"))
     places = parts.select("length", "offset", "shingle").distinct()
     if places.count() <= BROADCAST_SHINGLES:
@@ -88,8 +88,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = SHINGL
     row = F.struct(F.col(doc_id).cast("long").alias("id"), F.xxhash64("text").alias("text"))
     rows = _with_shingles(docs.select(row.alias("doc"), "text"), width)
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("total") - F.col("length")))
+    # The outer form keeps Spark from filtering on the shingles before they are made, which would
+    # split the text again for every word.
     hits = (rows.select("doc", F.size("shingles").alias("total"),
-                        F.posexplode("shingles").alias("at", "shingle"))
+                        F.posexplode_outer("shingles").alias("at", "shingle"))
             .join(places, "shingle").select("doc", start.alias("start"), "length").distinct()
             .groupBy("doc").agg(F.collect_list(F.struct("start", "length")).alias("windows")))
     windows = saved(
