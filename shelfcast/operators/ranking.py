@@ -28,9 +28,13 @@ def with_rows_before(df: DataFrame, order: list[Column], weight: Column | None =
     pass their multiplicity as ``weight``); the sort runs range-partitioned.
     """
     w = (weight if weight is not None else F.lit(1)).cast("long")
+    # Stored once with its partition numbers: range bounds come from a sample, so a second
+    # partitioning could draw others and its offsets would not fit.
+    checkpoint_root(df.sparkSession)
     ranged = (df.withColumn("_w", w)
               .repartitionByRange(_partitions(df, partitions), *order)
-              .withColumn("_part", F.spark_partition_id()))
+              .withColumn("_part", F.spark_partition_id())
+              .checkpoint(eager=True))
     inside = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
     totals = ranged.groupBy("_part").agg(F.sum("_w").alias("_part_weight"))

@@ -94,6 +94,17 @@ def test_exact_quantile_matches_numpy(spark, n):
         assert row.value == pytest.approx(float(np.quantile(values, 0.6)))
 
 
+@pytest.mark.parametrize("partitions", [3, 16])
+def test_quantiles_and_ranks_over_many_distinct_values(spark, partitions):
+    values = spark.range(60_000, numPartitions=7).select(
+        (F.pmod(F.xxhash64("id"), F.lit(10 ** 9)) / 1000).alias("v"))
+    for q in (0.1, 0.6, 0.99):
+        expected = values.agg(F.percentile("v", q)).first()[0]
+        assert exact_quantile(values, "v", q, partitions).first().value == pytest.approx(expected)
+    ranked = dense_order_rank(values, [F.col("v").desc()], ["v"], partitions=partitions).toPandas()
+    assert (ranked["rank_no"] == ranked["v"].rank(method="min", ascending=False)).all()
+
+
 def test_exact_quantile_reference_case(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double")
     assert exact_quantile(df, "v", 0.6).collect()[0].value == pytest.approx(2.8)
