@@ -85,6 +85,13 @@ def test_upsert_newest_version_and_idempotent(spark, pages_dir, scratch_dir):
     assert Counter(map(tuple, lines)) == Counter(map(tuple, regrouped))
 
 
+def test_successful_runs_without_orders_give_an_empty_history(spark, scratch_dir):
+    folder = write_tables(spark, {"order_pages": [page(1, 1, 1, []), page(2, 2, 1, None)]})
+    lines = jobs.order_page_upsert(spark, folder, scratch_dir)
+    assert lines.count() == 0
+    assert lines.columns == ingest.order_page_upsert(spark, folder).columns
+
+
 def test_restart_resumes_without_repeats(spark, pages_dir, scratch_dir):
     full = Counter(map(tuple, ingest.order_page_upsert(spark, pages_dir).collect()))
     partial = jobs.order_extract_restart(spark, pages_dir, scratch_dir, stop_after=1)
