@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import time
 import urllib.parse
 import urllib.request
@@ -65,6 +66,21 @@ def date_slices(from_date: str, to_date: str, days: int) -> list[tuple[str, str]
     return out
 
 
+# A Link header (RFC 8288) is a list of <target> values, each followed by ;name=value parameters.
+LINK_PARAMETER = r'\s*;\s*([\w*-]+)\s*(?:=\s*(?:"((?:[^"\\]|\\.)*)"|([^\s;,"]*)))?'
+LINK_VALUE = re.compile(rf"<([^>]*)>((?:{LINK_PARAMETER})*)")
+
+
+def link_target(header: str | None, relation: str) -> str | None:
+    """The target of the first link in a ``Link`` header that has the relation, or None."""
+    for link in LINK_VALUE.finditer(header or ""):
+        relations = next((quoted or bare for name, quoted, bare in re.findall(LINK_PARAMETER, link[2])
+                          if name.lower() == "rel"), "")
+        if relation in relations.lower().split():
+            return link[1]
+    return None
+
+
 class HttpTransport:
     """GET pages from the shop's order endpoint; follows ``rel="next"`` links."""
 
@@ -79,24 +95,20 @@ class HttpTransport:
                                         "created_at_max": slice_to, "limit": PAGE_SIZE})
         return f"{self.base_url}?{query}"
 
-    @staticmethod
-    def _next_link(header: str) -> str | None:
-        for part in (header or "").split(","):
-            if 'rel="next"' in part:
-                return part[part.find("<") + 1:part.find(">")]
-        return None
-
     def fetch(self, url: str):
         request = urllib.request.Request(url, headers=self.headers)
         for attempt in range(self.retries + 1):
             try:
                 with urllib.request.urlopen(request, timeout=60) as response:
                     body = json.loads(response.read().decode("utf-8"))
-                    return 200, body.get("orders", []), self._next_link(response.headers.get("Link"))
+                    return 200, body.get("orders", []), link_target(response.headers.get("Link"), "next")
             except urllib.error.HTTPError as err:
                 if err.code not in RETRY_STATUSES or attempt == self.retries:
                     return err.code, None, None
-                time.sleep(2 ** attempt)
+            except OSError:  # a timeout or a dropped connection
+                if attempt == self.retries:
+                    raise
+            time.sleep(2 ** attempt)
         return 599, None, None
 
 

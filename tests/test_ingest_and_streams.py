@@ -120,6 +120,17 @@ def test_order_api_failure_fails_the_task(spark, pages_dir):
         df.collect()
 
 
+@pytest.mark.parametrize("header, target", [
+    (None, None), ("", None), ('<https://a.invalid/1>; rel="previous"', None),
+    ('<https://a.invalid/1>; rel="previous", <https://a.invalid/2?ids=3,4;5>; rel="next"',
+     "https://a.invalid/2?ids=3,4;5"),
+    ("<https://a.invalid/2>;title=\"a, <b>; rel=next\" ; rel=next", "https://a.invalid/2"),
+    ('<https://a.invalid/2>; title="rel=next"; rel=last', None),
+    ('<https://a.invalid/2>; REL="last Next"; rel="first"', "https://a.invalid/2")])
+def test_next_page_comes_from_the_link_header(header, target):
+    assert order_api.link_target(header, "next") == target
+
+
 def test_parsing_rules(spark):
     rows = [(" 2 ",), ("2.0",), ("1,5",), ("x",), ("",), (None,), ("-1",), ("NaN",), (".5",), ("€54,90",)]
     df = spark.createDataFrame(rows, "t string")
