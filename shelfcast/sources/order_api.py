@@ -115,10 +115,11 @@ class HttpTransport:
 class RecordedTransport:
     """Serve a slice from recorded API pages, one recorded page per request.
 
-    ``replay=newest_successful`` (default) answers from the newest run covering
-    the slice whose pages all succeeded; ``replay=newest`` replays the newest
-    covering run exactly as recorded, error pages included, to reproduce a
-    failed extract.  Orders outside the slice are left out of each page.
+    ``replay=newest_successful`` (default) combines all runs that overlap the
+    slice and whose pages all succeeded, each order in its newest version; it
+    fails when they leave a day of the slice uncovered.  ``replay=newest``
+    replays the newest overlapping run exactly as recorded, error pages
+    included, to reproduce a failed extract.
     """
 
     def __init__(self, options: dict):
@@ -130,27 +131,28 @@ class RecordedTransport:
         return f"recorded:{slice_from}:{slice_to}:0"
 
     def _pages(self, slice_from: str, slice_to: str) -> list[dict]:
-        import pyarrow.compute as pc
         import pyarrow.parquet as pq
-        meta = pq.read_table(self.pages_path, columns=["run_id", "status", "slice_from",
-                                                        "slice_to", "fetched_at"])
-        covering = meta.filter(pc.and_(pc.less_equal(meta["slice_from"], slice_from),
-                                       pc.greater_equal(meta["slice_to"], slice_to)))
-        runs: dict = {}
-        for run_id, status, fetched in zip(covering["run_id"].to_pylist(),
-                                           covering["status"].to_pylist(),
-                                           covering["fetched_at"].to_pylist()):
-            ok, first = runs.get(run_id, (True, fetched))
-            runs[run_id] = (ok and status == 200, min(first, fetched))
-        usable = [(first, run_id) for run_id, (ok, first) in runs.items()
-                  if ok or not self.only_successful]
-        if not usable:
-            return []
-        run_id = max(usable)[1]
-        table = pq.read_table(self.pages_path,
-                              columns=["run_id", "page_id", "page_no", "status", "orders"],
-                              filters=[("run_id", "=", run_id)])
-        return sorted(table.to_pylist(), key=lambda page: page["page_no"])
+        runs: dict[int, list[dict]] = {}
+        for page in pq.read_table(self.pages_path, filters=[
+                ("slice_from", "<", slice_to), ("slice_to", ">", slice_from)]).to_pylist():
+            runs.setdefault(page["run_id"], []).append(page)
+        if not self.only_successful:
+            newest = max(runs.values(), key=lambda run: min(p["fetched_at"] for p in run), default=[])
+            return sorted(newest, key=lambda page: page["page_no"])
+        good = [page for run in runs.values() if all(p["status"] == 200 for p in run) for page in run]
+        reached = slice_from
+        for start, end in sorted({(page["slice_from"], page["slice_to"]) for page in good}):
+            if start <= reached:
+                reached = max(reached, end)
+        if reached < slice_to:
+            raise LookupError(f"no successful run covers {reached}, part of {slice_from}..{slice_to}")
+        good.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
+        newest_place = {order["id"]: (page["page_id"], place) for page in good
+                        for place, order in enumerate(page["orders"] or ())}
+        for page in good:
+            page["orders"] = [order for place, order in enumerate(page["orders"] or ())
+                              if newest_place[order["id"]] == (page["page_id"], place)]
+        return good
 
     def fetch(self, url: str):
         _, slice_from, slice_to, index = url.split(":")
@@ -161,13 +163,9 @@ class RecordedTransport:
         i = int(index)
         if i >= len(pages):
             return 200, [], None
-        recorded = pages[i]
-        if recorded["status"] != 200:
-            return recorded["status"], None, None
-        orders = [o for o in (recorded["orders"] or [])
-                  if slice_from <= (o.get("created_at") or "")[:10] < slice_to]
         more = i + 1 < len(pages)
-        return 200, orders, (f"recorded:{slice_from}:{slice_to}:{i + 1}" if more else None)
+        return (pages[i]["status"], pages[i]["orders"],
+                f"recorded:{slice_from}:{slice_to}:{i + 1}" if more else None)
 
 
 TRANSPORTS = {"http": HttpTransport, "recorded": RecordedTransport}
@@ -193,6 +191,9 @@ class OrderApiReader(DataSourceReader):
                 raise RuntimeError(f"order API answered {status} for slice "
                                    f"{partition.slice_from}..{partition.slice_to}, page {page_no}")
             for pos, order in enumerate(orders or []):
+                # The API may count both ends of a range in; slices are half-open.
+                if not partition.slice_from <= (order.get("created_at") or "")[:10] < partition.slice_to:
+                    continue
                 yield (partition.index, None, partition.slice_from, partition.slice_to, page_no,
                        pos, _order_tuple(order))
 
