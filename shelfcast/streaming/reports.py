@@ -13,18 +13,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfcast.functions.parsing import (
     clean_text_key, event_time, parse_decimal_or_zero, parse_wall_clock,
 )
 from shelfcast.operators import pages as PG
 from shelfcast.operators import planning as PL
+from shelfcast.operators.demand import sales_summary
 from shelfcast.operators.orders import RAW_ORDER_COLUMNS, sales_events
 from shelfcast.sources import order_history
 from shelfcast.sources.tables import ORDER_LINES_SCHEMA, ORDER_PAGES_SCHEMA
@@ -42,21 +41,24 @@ VELOCITY_DDL = "sku string, units_per_day double, window_end timestamp_ntz"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern: str = "*.parquet",
-                files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern`` as a stream, oldest file first."""
-    return (spark.readStream.schema(schema)
-            .option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(folder))
+                files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files of ``folder`` matching ``pattern`` as a stream, oldest file first.
+
+    All waiting files make one micro-batch unless ``files_per_trigger`` limits them.
+    """
+    stream = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    if files_per_trigger:
+        stream = stream.option("maxFilesPerTrigger", files_per_trigger)
+    return stream.parquet(folder)
 
 
 def order_line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, ORDER_LINES_SCHEMA, pattern, files_per_trigger)
 
 
 def order_page_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                      files_per_trigger: int = 1) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     return file_stream(spark, folder, ORDER_PAGES_SCHEMA, pattern, files_per_trigger)
 
 
@@ -70,10 +72,7 @@ def _start(df: DataFrame, checkpoint: str, handler, mode: str = "update",
 def start_daily_sales(lines: DataFrame, sink: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Daily units per (sku, order_date), updated in place as lines arrive, late ones too."""
-    daily = (sales_events(lines)
-             .groupBy("sku", F.to_date("created_at").alias("order_date"))
-             .agg(F.sum("quantity").alias("quantity")))
-    return _start(daily, checkpoint, lambda df, bid: keyed_log.write_batch(df, bid, sink),
+    return _start(_daily_stream(lines), checkpoint, lambda df, bid: keyed_log.write_batch(df, bid, sink),
                   trigger=trigger)
 
 
@@ -81,55 +80,38 @@ def current_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
     return keyed_log.current(spark, sink, DAILY_DDL, ["sku", "order_date"])
 
 
-SUMMARY_STATE = T.StructType([
-    T.StructField("days", T.ArrayType(T.DateType())),
-    T.StructField("sums", T.ArrayType(T.DoubleType())),
-])
-
-
-def _summary_update(key, batches, state):
-    """Fold a SKU's new lines into its per-day sums and emit its refreshed summary."""
-    days: dict = {}
-    if state.exists:
-        old_days, old_sums = state.get
-        days = dict(zip(old_days, old_sums))
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        sums = pdf.groupby("order_date", sort=False)["quantity"].sum()
-        for day, qty in sums.items():
-            days[day] = days.get(day, 0.0) + float(qty)
-    ordered = sorted(days)
-    values = [days[d] for d in ordered]
-    state.update((ordered, values))
-    total = float(sum(values))
-    yield pd.DataFrame({"sku": [key[0]], "avg_daily_sales": [total / len(values)],
-                        "days_sold": [len(values)], "total_quantity": [total],
-                        "first_date": [ordered[0]], "last_date": [ordered[-1]]})
-
-
-def sku_summary_stream(lines: DataFrame) -> DataFrame:
-    """Per-SKU summary rows, re-emitted whenever a SKU's lines arrive.
-
-    Each SKU's state holds one sum per selling day, so it is bounded by the
-    calendar; a late line simply updates its day.
+def _daily_stream(lines: DataFrame) -> DataFrame:
+    """Running units per (sku, order_date); each micro-batch gives the days it changed."""
+    return (sales_events(lines).groupBy("sku", F.to_date("created_at").alias("order_date"))
+            .agg(F.sum("quantity").alias("quantity")))
+
+
+def _changed_summaries(updates: DataFrame, batch_id: int, day_log: str) -> DataFrame:
+    """Log the changed days and summarise the SKUs they belong to.
+
+    Lines are summed per SKU and day before they meet their SKU, so a best seller
+    costs one row per selling day, not one per line.
     """
-    events = sales_events(lines).select("sku", F.to_date("created_at").alias("order_date"),
-                                        "quantity")
-    return (events.groupBy("sku")
-            .applyInPandasWithState(_summary_update, SUMMARY_DDL, SUMMARY_STATE, "Update",
-                                    GroupStateTimeout.NoTimeout))
+    keyed_log.write_batch(updates, batch_id, day_log)
+    log = keyed_log.read_log(updates.sparkSession, day_log, DAILY_DDL).where(
+        F.col(keyed_log.BATCH) <= batch_id)
+    changed = log.where(F.col(keyed_log.BATCH) == batch_id).select("sku").distinct()
+    days = keyed_log.latest_rows(log.join(changed, "sku", "left_semi"), ["sku", "order_date"])
+    return sales_summary(days)
 
 
 def start_sku_summary(lines: DataFrame, sink: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Average daily sales and selling days per SKU, kept current as lines arrive."""
-    return _start(sku_summary_stream(lines), checkpoint,
-                  lambda df, bid: keyed_log.write_batch(df, bid, sink), trigger=trigger)
+    def handle(updates: DataFrame, batch_id: int) -> None:
+        keyed_log.write_batch(_changed_summaries(updates, batch_id, f"{sink}/days"), batch_id,
+                              f"{sink}/summary")
+
+    return _start(_daily_stream(lines), checkpoint, handle, trigger=trigger)
 
 
 def current_sku_summary(spark: SparkSession, sink: str) -> DataFrame:
-    return keyed_log.current(spark, sink, SUMMARY_DDL, ["sku"])
+    return keyed_log.current(spark, f"{sink}/summary", SUMMARY_DDL, ["sku"])
 
 
 def _coverage_rows(stock: DataFrame, summary: DataFrame, coverage_days: float) -> DataFrame:
@@ -150,18 +132,19 @@ def start_coverage_alerts(lines: DataFrame, stock: DataFrame, sink: str, checkpo
     """
     spark = stock.sparkSession
     empty = spark.createDataFrame([], SUMMARY_DDL)
-    keyed_log.write_batch(_coverage_rows(stock, empty, coverage_days), -1, sink)
+    keyed_log.write_batch(_coverage_rows(stock, empty, coverage_days), -1, f"{sink}/coverage")
 
     def handle(updates: DataFrame, batch_id: int) -> None:
-        keyed_log.write_batch(_coverage_rows(stock.join(updates.select("sku"), "sku", "left_semi"),
-                                             updates, coverage_days), batch_id, sink)
+        changed = _changed_summaries(updates, batch_id, f"{sink}/days")
+        sold = stock.join(changed.select("sku"), "sku", "left_semi")
+        keyed_log.write_batch(_coverage_rows(sold, changed, coverage_days), batch_id, f"{sink}/coverage")
 
-    return _start(sku_summary_stream(lines), checkpoint, handle, trigger=trigger)
+    return _start(_daily_stream(lines), checkpoint, handle, trigger=trigger)
 
 
 def current_coverage_alerts(spark: SparkSession, sink: str) -> DataFrame:
     """Stock rows currently under the coverage threshold."""
-    return (keyed_log.current(spark, sink, COVERAGE_DDL, ["sku"])
+    return (keyed_log.current(spark, f"{sink}/coverage", COVERAGE_DDL, ["sku"])
             .where("active").drop("active"))
 
 
@@ -181,7 +164,8 @@ def start_velocity(lines: DataFrame, sink: str, checkpoint: str, days: int = 30,
                            parse_decimal_or_zero("quantity").alias("quantity"))
               .where(F.col("created_at").isNotNull())
               .withColumn("_event", event_time("created_at"))
-              .withWatermark("_event", f"{days} days")
+              # A row exactly at the watermark is dropped, one on the window's start still counts.
+              .withWatermark("_event", f"{days * 86400 + 1} seconds")
               .groupBy("sku", "_event", "created_at").agg(F.sum("quantity").alias("quantity"))
               .drop("_event"))
     point_log = f"{sink}/points"
