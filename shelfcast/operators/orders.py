@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfcast.functions.parsing import (
     clean_text_key, parse_decimal, parse_decimal_or_zero, parse_money, parse_wall_clock,
@@ -38,22 +39,33 @@ def typed_order_lines(lines: DataFrame) -> DataFrame:
     return typed.withColumn("issue", issue)
 
 
+def _is_text(lines: DataFrame, name: str) -> bool:
+    return isinstance(lines.schema[name].dataType, T.StringType)
+
+
+def _order_time(lines: DataFrame) -> Column:
+    """``created_at`` as a wall-clock time, whether stored as text or already typed."""
+    return parse_wall_clock("created_at") if _is_text(lines, "created_at") else F.col("created_at")
+
+
 def sales_events(lines: DataFrame) -> DataFrame:
     """Demand events: (sku, created_at, quantity) for rows with a SKU and a valid time.
 
+    Takes the stored text lines and the typed lines of the order ingest alike.
     Unreadable quantities count as 0, returns stay negative and repeated rows
     all count, as the demand reports require.
     """
+    quantity = (parse_decimal_or_zero("quantity") if _is_text(lines, "quantity")
+                else F.coalesce(F.col("quantity").cast("double"), F.lit(0.0)))
     return (lines
-            .select(clean_text_key("sku").alias("sku"),
-                    parse_wall_clock("created_at").alias("created_at"),
-                    parse_decimal_or_zero("quantity").alias("quantity"))
+            .select(clean_text_key("sku").alias("sku"), _order_time(lines).alias("created_at"),
+                    quantity.alias("quantity"))
             .where(F.col("sku").isNotNull() & F.col("created_at").isNotNull()))
 
 
 def valid_order_times(lines: DataFrame) -> DataFrame:
     """Wall-clock times of every row whose ``created_at`` is valid, SKU or not."""
-    return (lines.select(parse_wall_clock("created_at").alias("created_at"))
+    return (lines.select(_order_time(lines).alias("created_at"))
             .where(F.col("created_at").isNotNull()))
 
 

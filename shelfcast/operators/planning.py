@@ -49,6 +49,26 @@ def restock_report(coverage: DataFrame, offers: DataFrame,
                     "unit_cost"))
 
 
+def restock_quantities(coverage: DataFrame, offers: DataFrame, target_days: int = HORIZON_DAYS,
+                       coverage_days: float = COVERAGE_DAYS) -> DataFrame:
+    """Whole units to order per low stock row to reach ``target_days`` of cover.
+
+    The offer is the cheapest with stock; without one nothing is ordered.  The
+    need is worked out in decimals, so 7 units in 3 days make 70 in 30, not 71.
+    """
+    offer = cheapest_offer(offers.where("available_quantity > 0"))
+    idle = F.col("avg_daily_sales") == 0
+    exact = "decimal(28,6)"
+    units = F.when(idle, F.lit(ZERO_RATE)).otherwise(F.col("avg_daily_sales") * F.col("days_sold"))
+    rows = (coverage.where(F.col("days_coverage") < coverage_days).join(offer, "sku", "left")
+            .withColumn("_days", F.when(idle, F.lit(1)).otherwise(F.col("days_sold")).cast("decimal(9,0)"))
+            .withColumn("_need", F.lit(target_days) * units.cast(exact) - F.col("on_hand").cast(exact) * F.col("_days")))
+    whole = F.expr("_need div _days + if(_need % _days > 0, 1, 0)")
+    ordered = F.when((F.col("_need") > 0) & F.col("available_quantity").isNotNull(), whole).otherwise(F.lit(0))
+    return rows.select("sku", "stock_source", "on_hand", "avg_daily_sales", "days_coverage", "supplier_name",
+                       "available_quantity", "unit_cost", ordered.cast("double").alias("order_qty"))
+
+
 def restock_without_offer(restock: DataFrame) -> DataFrame:
     """SKUs that need restocking but that no supplier offers at all."""
     return (restock.where(F.col("supplier_name").isNull() & F.col("sku").isNotNull())

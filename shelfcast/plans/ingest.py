@@ -148,14 +148,14 @@ def live_order_extract(spark: SparkSession, data_dir: str, slice_days: int = 7,
                        transport: str = "recorded", **options: str) -> DataFrame:
     """Order lines fetched from the paged order API, one date slice per task.
 
-    Covers the creation dates of the recorded extract slices.  With the default
+    Covers the creation dates of the successful extract slices.  With the default
     ``recorded`` transport the API is replayed from the order-pages table of
     ``data_dir``; pass ``transport="http"`` and ``base_url``/``token`` options
     to read the live shop instead.
     """
     order_api.register(spark)
     pages_path = tables.table_path(data_dir, "order_pages")
-    span = (tables.order_pages(spark, data_dir)
+    span = (PG.successful_pages(tables.order_pages(spark, data_dir))
             .agg(F.min("slice_from").alias("lo"), F.max("slice_to").alias("hi")).first())
     if span["lo"] is None:
         return spark.createDataFrame([], PG.order_lines_from_orders(
@@ -167,3 +167,23 @@ def live_order_extract(spark: SparkSession, data_dir: str, slice_days: int = 7,
                     transport=transport, pages_path=pages_path, **options)
            .load())
     return PG.order_lines_from_orders(raw)
+
+
+def extract_replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date ranges whose newest extract run failed, to be fetched again."""
+    return PG.replay_ranges(tables.read_table(spark, data_dir, "slice_pages"))
+
+
+EXTRACT_REPLAY_PLAN_SQL = """WITH runs AS (
+  SELECT run_id, CAST(min(slice_from) AS DATE) AS f, CAST(min(slice_to) AS DATE) AS t,
+         bool_or(status <> 200) AS failed, min(fetched_at) AS fetched FROM slice_pages GROUP BY run_id),
+covered AS (SELECT *, CAST(unnest(generate_series(f, t - 1, INTERVAL 1 DAY)) AS DATE) AS day FROM runs),
+newest AS (
+  SELECT *, bool_and(failed) OVER (PARTITION BY day) AS missing FROM covered
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY fetched DESC, run_id DESC) = 1),
+stretches AS (
+  SELECT *, day - CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS stretch FROM newest WHERE failed)
+SELECT min(day) AS from_date, max(day) + 1 AS to_date, count(*) AS days,
+       CAST(sum(CASE WHEN missing THEN 1 ELSE 0 END) AS BIGINT) AS missing_days,
+       count(DISTINCT run_id) AS failed_runs
+FROM stretches GROUP BY stretch"""

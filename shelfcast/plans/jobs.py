@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ from shelfcast.sources import csv_folders, jdbc_tables, order_history, sinks, ta
 
 log = logging.getLogger(__name__)
 
+APPENDED_LINES = "appended_lines"
+
 
 def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
     return (out_dir or fresh_folder(spark, purpose)).rstrip("/")
@@ -98,6 +102,19 @@ def master_data_refresh_from_folders(spark: SparkSession, supplier_dir: str, sto
                                   _out(spark, out_dir, "master-data"))
 
 
+def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the stored feed files and replace the raw feed table of each folder."""
+    out = _out(spark, out_dir, "feed-tables")
+    rows = csv_folders.parse_feed_files(tables.read_table(spark, data_dir, "feed_files"))
+    written = []
+    for folder, columns in csv_folders.FOLDER_COLUMNS.items():
+        sinks.replace_table(rows.where(F.col("folder") == folder).select("folder", "file_name", *columns),
+                            f"{out}/{folder}")
+        written.append(spark.read.parquet(f"{out}/{folder}"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written).select(
+        "folder", "file_name", *csv_folders.FEED_COLUMNS)
+
+
 def forecast_buy_list(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       run_time: dt.datetime | None = None) -> DataFrame:
     """Per-SKU forecasts turned into a tagged buy list, saved as a table and as CSV.
@@ -119,10 +136,10 @@ def forecast_buy_list(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def order_page_ingest(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
-    """Append the lines of every successful run to the order history table.
+    """Append the lines of every successful run to the order table in ``history_dir``.
 
     Runs with a non-200 page are skipped and logged with their status.  Returns
-    the lines this call appended.
+    the lines this call appended; ``appended_lines`` reads those of all calls.
     """
     out = _out(spark, history_dir, "order-history")
     pages = tables.order_pages(spark, data_dir)
@@ -132,10 +149,17 @@ def order_page_ingest(spark: SparkSession, data_dir: str, history_dir: str | Non
                     bad["run_id"], bad["error_status"])
     good = PG.successful_pages(pages)
     orders_fetched = good.select(F.coalesce(F.sum(F.size("orders")), F.lit(0))).first()[0]
-    batch = f"{out}/_appends/{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    lines_saved = sinks.append_table(PG.order_lines_from_orders(PG.page_orders(good)), batch)
+    ingest_id = uuid.uuid4().hex
+    lines = PG.order_lines_from_orders(PG.page_orders(good)).withColumn("ingest_id", F.lit(ingest_id))
+    lines_saved = sinks.append_table(lines, f"{out}/{APPENDED_LINES}", ["ingest_id"])
     log.info("%d orders fetched, %d lines saved", orders_fetched, lines_saved)
-    return spark.read.parquet(batch)
+    return appended_lines(spark, out).where(F.col("ingest_id") == ingest_id).drop("ingest_id")
+
+
+def appended_lines(spark: SparkSession, history_dir: str) -> DataFrame:
+    """The order table that ``order_page_ingest`` appends to, with the ``ingest_id`` of each call."""
+    return (spark.read.schema(f"{order_history.LINES_DDL}, ingest_id string")
+            .parquet(f"{history_dir.rstrip('/')}/{APPENDED_LINES}"))
 
 
 def order_page_ingest_to_database(spark: SparkSession, data_dir: str, url: str, table: str,

@@ -202,3 +202,23 @@ UNION ALL SELECT 'my_stock', count(*), count(DISTINCT file_name) FROM stock_coun
           WHERE file_name LIKE '%.csv'
 UNION ALL SELECT 'trend_data', count(*), count(DISTINCT file_name) FROM trend_feed
           WHERE file_name LIKE '%.csv'"""
+
+
+def restock_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units to order for each low stock row to reach 30 days of cover."""
+    return PL.restock_quantities(_coverage(spark, data_dir), offers_table(spark, data_dir))
+
+
+RESTOCK_QUANTITY_SQL = f"""WITH {COVERAGE_CTE},
+stocked AS (SELECT * FROM offers WHERE available_quantity > 0),
+{CHEAPEST_CTE.replace('FROM offers', 'FROM stocked')},
+need AS (
+  SELECT c.*, p.supplier_name, p.available_quantity, p.unit_cost,
+         CASE WHEN avg_daily_sales = 0 THEN 1 ELSE days_sold END AS days,
+         CAST(round(1000 * (30 * CASE WHEN avg_daily_sales = 0 THEN 0.01 ELSE avg_daily_sales * days_sold END
+                            - on_hand * CASE WHEN avg_daily_sales = 0 THEN 1 ELSE days_sold END)) AS BIGINT) AS n
+  FROM coverage c LEFT JOIN cheapest p ON c.sku = p.sku WHERE days_coverage < 15)
+SELECT sku, stock_source, on_hand, avg_daily_sales, days_coverage, supplier_name, available_quantity, unit_cost,
+       CASE WHEN n > 0 AND available_quantity IS NOT NULL
+            THEN CAST((n + 1000 * days - 1) // (1000 * days) AS DOUBLE) ELSE 0.0 END AS order_qty
+FROM need"""

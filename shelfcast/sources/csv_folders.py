@@ -18,8 +18,11 @@ and the groups are unioned by column name with NULL for a column a file lacks.
 from __future__ import annotations
 
 import csv
+import io
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,3 +149,49 @@ def read_feed_folder(spark: SparkSession, folder: str, kind: str,
                      multi_line: bool = False) -> DataFrame:
     """A supplier, stock or trend folder in the declared feed layout of ``kind``."""
     return conform(read_csv_folder(spark, folder, multi_line=multi_line), FEED_SCHEMAS[kind])
+
+
+# Text columns taken from the files of each feed folder.
+FOLDER_COLUMNS = {
+    "supplier_lists": ["sku", "available_quantity", "unit_cost", "lead_time_days"],
+    "my_stock": ["sku", "product_name", "on_hand", "bin"],
+    "trend_data": ["sku", "trend_score", "avg_market_price", "search_volume"],
+}
+FEED_COLUMNS = list(dict.fromkeys(name for names in FOLDER_COLUMNS.values() for name in names))
+
+
+def _plain_header(name: str) -> str:
+    return "".join(name.replace("_", " ").split()).lower()
+
+
+HEADER_COLUMNS = {_plain_header(name): name for name in [*FEED_COLUMNS]} | {"quantityonhand": "on_hand"}
+
+
+def csv_records(content: str) -> Iterator[dict[str, str]]:
+    """The records of one CSV file as non-empty values by feed column, bound by header name."""
+    csv.field_size_limit(1 << 30)
+    records = filter(None, csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")))
+    header = [HEADER_COLUMNS.get(_plain_header(name)) for name in next(records, [])]
+    for record in records:
+        yield {name: value for name, value in zip(header, record) if name and value}
+
+
+def parse_feed_files(files: DataFrame) -> DataFrame:
+    """One row per record of the ``.csv`` files among (folder, file_name, content) rows.
+
+    For files that were stored as text in a table.  Values stay text as written;
+    columns that a file lacks, that belong to another folder or hold nothing are null.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file in batch.to_pylist():
+                own = FOLDER_COLUMNS[file["folder"]]
+                rows = [[file["folder"], file["file_name"], *(row.get(c) if c in own else None for c in FEED_COLUMNS)]
+                        for row in csv_records(file["content"])]
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in zip(*rows)],
+                                                     ["folder", "file_name", *FEED_COLUMNS])
+
+    known = F.col("folder").isin(list(FOLDER_COLUMNS)) & F.col("file_name").endswith(".csv")
+    return files.where(known).select("folder", "file_name", "content").mapInArrow(
+        run, ", ".join(f"{name} string" for name in ["folder", "file_name", *FEED_COLUMNS]))

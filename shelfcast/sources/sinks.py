@@ -27,10 +27,10 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return int(obs.get["rows"])
 
 
-def append_table(df: DataFrame, path: str) -> int:
+def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Append ``df`` to the Parquet table at ``path``; a rerun appends again."""
     observed, obs = _observed(df)
-    observed.write.mode("append").parquet(path)
+    observed.write.mode("append").partitionBy(*(partition_by or [])).parquet(path)
     return int(obs.get["rows"])
 
 

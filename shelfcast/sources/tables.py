@@ -76,12 +76,21 @@ TREND_FEED_SCHEMA = T.StructType([
     T.StructField("search_volume", T.LongType()),
 ])
 
+FEED_FILES_SCHEMA = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("folder", T.StringType()),
+    T.StructField("file_name", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
 SCHEMAS = {
     "order_lines": ORDER_LINES_SCHEMA,
     "order_pages": ORDER_PAGES_SCHEMA,
+    "slice_pages": ORDER_PAGES_SCHEMA,
     "supplier_feed": SUPPLIER_FEED_SCHEMA,
     "stock_counts": STOCK_COUNTS_SCHEMA,
     "trend_feed": TREND_FEED_SCHEMA,
+    "feed_files": FEED_FILES_SCHEMA,
 }
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["order_lines", "order_pages", "supplier_feed", "stock_counts", "trend_feed"]
+RAW_TABLES = ["order_lines", "order_pages", "slice_pages", "supplier_feed", "stock_counts", "trend_feed"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rawdata import write_tables
 from shelfcast.operators import master_data as M
 from shelfcast.plans import jobs
 from shelfcast.sources import csv_folders, tables
@@ -132,3 +133,17 @@ def test_refresh_from_folders_matches_table_refresh(spark, data_root, scratch_di
                                                          os.path.join(scratch_dir, "a"))
     from_tables = jobs.master_data_refresh(spark, data, os.path.join(scratch_dir, "b"))
     assert sorted(from_folders.collect()) == sorted(from_tables.collect())
+
+
+def test_stored_feed_files_bind_by_header_name(spark):
+    files = [  # made up for the test
+        (1, "my_stock", "shop.csv", '\ufeff"Quantity On Hand",Notes,SKU\r\n"1,5","a ""b""\r\nc",A\r\n\r\n"", x'),
+        (2, "supplier_lists", "maker.csv", "Unit Cost,sku,AvailableQuantity,on_hand\n 15,B,n/a,3\n"),
+        (3, "my_stock", "old.CSV", "sku\nZ\n"), (4, "my_stock", "none.csv", "")]
+    folder = write_tables(spark, {"feed_files": files})
+    rows = [{k: v for k, v in r.asDict().items() if v is not None} for r in jobs.csv_folder_load(spark, folder).collect()]
+    assert sorted(rows, key=str) == sorted([
+        {"folder": "my_stock", "file_name": "shop.csv", "on_hand": "1,5", "sku": "A"},
+        {"folder": "my_stock", "file_name": "shop.csv"},
+        {"folder": "supplier_lists", "file_name": "maker.csv", "unit_cost": " 15", "sku": "B",
+         "available_quantity": "n/a"}], key=str)

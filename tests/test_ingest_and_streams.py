@@ -13,6 +13,9 @@ import pytest
 
 from rawdata import line, write_tables
 from shelfcast.functions import parsing as P
+from shelfcast.operators import planning as PL
+from shelfcast.operators.demand import daily_sales, sales_summary
+from shelfcast.operators.orders import sales_events
 from shelfcast.plans import ingest, jobs
 from shelfcast.sources import order_api, order_history
 from shelfcast.sources.tables import ORDER_LINES_SCHEMA, read_table
@@ -105,11 +108,48 @@ def test_restart_resumes_without_repeats(spark, pages_dir, scratch_dir):
 def test_recorded_order_api_extract(spark, pages_dir):
     got = ingest.live_order_extract(spark, pages_dir, slice_days=1)
     rows = sorted((r.order_id, r.line_no, r.quantity) for r in got.collect())
-    assert rows == [(10, 1, 5.0)]                       # newest successful run covering the slice
+    assert rows == [(10, 1, 5.0), (12, 1, 1.0), (12, 2, None), (13, 1, 3.0)]  # newest version of each order
     assert order_api.date_slices("2024-01-30", "2024-02-02", 2) == [("2024-01-30", "2024-02-01"),
                                                                     ("2024-02-01", "2024-02-02")]
 
 
+def test_slices_that_cut_across_runs_lose_no_order(spark):
+    def run(run_id, first, last, *days):
+        made = page(run_id, run_id, 1, [order(100 + d, f"2024-01-{d:02}T00:00:00Z", [("A", "1")]) for d in days])
+        return made[:3] + (f"2024-01-{first:02}", f"2024-01-{last:02}") + made[5:]
+
+    runs = [run(1, 1, 11, 1, 10), run(2, 11, 21, 11, 14, 15, 20), run(3, 5, 15, 14)]
+    folder = write_tables(spark, {"order_pages": runs})
+    for days in (1, 7, 30):
+        got = ingest.live_order_extract(spark, folder, slice_days=days).collect()
+        assert sorted(r.order_id for r in got) == [101, 110, 111, 114, 115, 120]
+    gap = write_tables(spark, {"order_pages": [runs[0], run(2, 12, 21, 12)]})
+    with pytest.raises(Exception, match="no successful run covers 2024-01-11"):
+        ingest.live_order_extract(spark, gap).collect()
+
+
+def test_ingested_orders_reach_the_restock_report(spark, pages_dir, scratch_dir):
+    for _ in range(2):
+        assert jobs.order_page_ingest(spark, pages_dir, scratch_dir).count() == 6
+    lines = jobs.appended_lines(spark, scratch_dir)
+    assert lines.count() == 12
+    stock = spark.createDataFrame([("A", "shop", "Item", 4.0)], "sku string, stock_source string, product_name string, on_hand double")
+    offers = spark.createDataFrame([("A", "Maker", 9.0, 2.5)], "sku string, supplier_name string, available_quantity double, unit_cost double")
+    coverage = PL.stock_coverage(stock, sales_summary(daily_sales(sales_events(lines))))
+    report = PL.restock_report(coverage, offers).collect()
+    assert [(r.sku, r.avg_daily_sales, r.supplier_name) for r in report] == [("A", 12.0, "Maker")]
+
+
+def test_velocity_stream_keeps_late_rows_on_the_window_start(spark, scratch_dir):
+    arrivals = os.path.join(scratch_dir, "arrivals")
+    os.makedirs(arrivals)
+    for i, when in enumerate(["2024-03-31T10:00:00Z", "2024-03-01T10:00:00Z", "2024-03-01T09:59:58Z"]):
+        _write_part(spark, [line(i, 1, when, "A", "30")], arrivals, f"part-{i}")
+        R.start_velocity(R.order_line_stream(spark, arrivals), f"{scratch_dir}/sink",
+                         f"{scratch_dir}/checkpoint").awaitTermination()
+    assert [tuple(r) for r in R.current_velocity(spark, f"{scratch_dir}/sink").collect()] == [("A", 2.0)]
+
+
 def test_order_api_failure_fails_the_task(spark, pages_dir):
     order_api.register(spark)
     df = (spark.read.format(order_api.SOURCE_NAME)

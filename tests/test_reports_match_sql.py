@@ -48,6 +48,8 @@ CASES = [
     (ingest.order_page_ingest, ingest.ORDER_PAGE_INGEST_SQL),
     (ingest.order_page_upsert, ingest.ORDER_PAGE_UPSERT_SQL),
     (ingest.order_range_extract, ingest.ORDER_RANGE_EXTRACT_SQL),
+    (ingest.extract_replay_plan, ingest.EXTRACT_REPLAY_PLAN_SQL),
+    (planning.restock_quantity, planning.RESTOCK_QUANTITY_SQL),
     (ingest.order_page_line_issues, ingest.ORDER_PAGE_LINE_ISSUES_SQL),
     (ingest.order_lines_typed, ingest.ORDER_LINES_TYPED_SQL),
     (ingest.order_lines_dedup, ingest.ORDER_LINES_DEDUP_SQL),
