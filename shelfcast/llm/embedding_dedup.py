@@ -1,9 +1,12 @@
 """Near-duplicate groups of embedding vectors by sorted projection passes.
 
-In each pass a vector gets a key of concatenated random hyperplane bits. Sorting by the key
+In each pass a vector gets a key of concatenated random hyperplane bits; the planes go through
+the mean of its label, so that they part vectors which all lean one way. Sorting by the key
 puts similar vectors close together, where each is compared with a bounded window of
-neighbours. Passes use other hyperplanes; the verified pairs of all passes are united. Within
-the groups found this way every vector's links are then counted exactly, block against block.
+neighbours. Passes use other hyperplanes; the verified pairs of all passes are united. A pass
+finds a smaller share of the pairs the more vectors a label has, so rounds of passes go on
+until what they still add shows that hardly any pair is missing. Within the groups found this
+way every vector's links are then counted exactly, block against block.
 """
 
 from __future__ import annotations
@@ -19,8 +22,10 @@ from pyspark.sql import functions as F
 from shelfcast.llm.components import connected_components, forest, saved
 
 MIN_COSINE = 0.93
-PASSES = 12
-WINDOW = 24
+PASSES = 6
+WINDOW = 256
+MISSING = 0.001
+PAIRS_HELD = 1 << 20
 KEY_BITS = 48
 BLOCK_ROWS = 2000
 ORDER = ["pass", "label", "dims", "key", "id"]
@@ -34,26 +39,53 @@ def _unit_rows(values: pa.Array | pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _with_keys(passes: int):
+def _label_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and sum of the unit vectors of each label and length in a batch."""
+    for batch in batches:
+        dims = batch.column("dims").to_numpy()
+        for size in np.unique(dims):
+            part = batch.filter(pa.array(dims == size))
+            labels = part.column("label").to_numpy()
+            order = np.argsort(labels, kind="stable")
+            names, starts, counts = np.unique(labels[order], return_index=True, return_counts=True)
+            sums = np.add.reduceat(_unit_rows(part.column("embedding"))[order], starts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names), pa.array(np.full(len(names), size, np.int32)), pa.array(counts),
+                 pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), int(size)).cast(pa.list_(pa.float64()))],
+                ["label", "dims", "count", "sums"])
+
+
+def _label_means(classes: DataFrame) -> DataFrame:
+    """(label, dims, mean): the mean unit vector of each label and length."""
+    means = (classes.select("label", "dims", "embedding")
+             .mapInArrow(_label_sums, "label int, dims int, count long, sums array<double>")
+             .select("label", "dims", "count", F.posexplode("sums").alias("place", "part"))
+             .groupBy("label", "dims", "place").agg((F.sum("part") / F.sum("count")).cast("float").alias("value")))
+    return means.groupBy("label", "dims").agg(
+        F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("mean"))
+
+
+def _with_keys(passes: range):
     """Repeat each vector once a pass, with the key that orders it there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             dims = batch.column("dims").to_numpy()
             for size in np.unique(dims):
                 part = batch.filter(pa.array(dims == size))
-                units = _unit_rows(part.column("embedding"))
-                for number in range(passes):
+                means = part.column("mean").flatten().to_numpy().reshape(-1, size)
+                centred = _unit_rows(part.column("embedding")) - means
+                for number in passes:
                     planes = np.random.default_rng([number, int(size)]).standard_normal((size, KEY_BITS))
-                    key = (units @ planes > 0) @ (np.int64(1) << np.arange(KEY_BITS, dtype=np.int64)[::-1])
+                    key = (centred @ planes > 0) @ (np.int64(1) << np.arange(KEY_BITS, dtype=np.int64)[::-1])
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(units), number, np.int32)), part.column("label"),
+                        [pa.array(np.full(part.num_rows, number, np.int32)), part.column("label"),
                          part.column("dims"), pa.array(key), part.column("id"),
                          part.column("embedding")], [*ORDER, "embedding"])
     return run
 
 
 def _neighbour_links(window: int, min_cosine: float):
-    """Compare each row of a sorted partition with the ``window`` rows after it."""
+    """Compare each row of a sorted partition with the ``window`` rows after it, or some more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
@@ -62,20 +94,47 @@ def _neighbour_links(window: int, min_cosine: float):
             tail = batch.slice(max(0, batch.num_rows - window))
             group = np.stack([batch.column(name).to_numpy() for name in ORDER[:3]], 1)
             cuts = [0, *(np.flatnonzero((np.diff(group, axis=0) != 0).any(1)) + 1), len(group)]
-            ids, near, far = batch.column("id").to_numpy(), [], []
+            ids, held, size = batch.column("id").to_numpy(), [], 0
             for start, end in zip(cuts[:-1], cuts[1:]):
                 units = _unit_rows(batch.column("embedding").slice(start, end - start))
-                for step in range(1, min(window, end - start - 1) + 1):
-                    cosine = np.einsum("ij,ij->i", units[:-step], units[step:])
-                    hit = start + np.flatnonzero(cosine >= min_cosine)
-                    near.append(ids[hit])
-                    far.append(ids[hit + step])
-            if near:
-                a, b = forest(np.concatenate(near), np.concatenate(far))
+                for first in range(0, len(units), window):
+                    cosine = units[first:first + window] @ units[first:first + 2 * window].T
+                    near, far = np.nonzero(np.triu(cosine >= min_cosine, 1))
+                    held.append((ids[start + first + near], ids[start + first + far]))
+                    size += len(near)
+                    if size > PAIRS_HELD:
+                        held, size = [forest(*map(np.concatenate, zip(*held)))], 0
+            if held:
+                a, b = forest(*map(np.concatenate, zip(*held)))
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
     return run
 
 
+def _linked_groups(classes: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
+    """(id, component) of all linked vectors, from as many rounds of ``passes`` as it takes.
+
+    Each round joins about the same share of the groups still apart. The last two rounds thus
+    tell how many joins are missing; at ``MISSING`` of those made, or fewer, no round follows.
+    """
+    means = saved(_label_means(classes))
+    vectors = classes.select("label", "dims", "id", "embedding").join(means, ["label", "dims"])
+    groups, joined, before, number = None, 0, None, 0
+    while True:
+        keyed = vectors.mapInArrow(
+            _with_keys(range(number, number + passes)),
+            "pass int, label int, dims int, key long, id long, embedding array<float>")
+        links = keyed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
+            _neighbour_links(window, min_cosine), "a long, b long")
+        if groups is not None:
+            links = links.union(groups)
+        groups = saved(connected_components(links))
+        total = groups.where("id != component").count()
+        new, joined, number = total - joined, total, number + passes
+        if before is not None and (new == 0 or new < before and new * new / (before - new) <= MISSING * total):
+            return groups
+        before = new
+
+
 def _count_links(min_cosine: float):
     """Links of each left row to the right rows of its component, copies included."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -115,7 +174,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     empty, all zero, hold null or non-finite components or have no id link with nothing. Equal
     vectors are compared once, however many copies there are. A pair of near copies is missed
     only if no pass brings the two, or a chain between them, within ``window`` rows of each
-    other in one partition; more ``passes`` make that rarer. Further columns are ignored.
+    other in one partition. Rounds of ``passes`` are repeated until about one in a thousand
+    such pairs or fewer are missing, so larger labels get more. Further columns are ignored.
     """
     rows = vectors.select("vec_id", "embedding", "label", F.size("embedding").alias("dims"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -123,11 +183,7 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     usable = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & ~odd & some
     classes = saved(rows.where(usable).groupBy("label", "dims", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")))
-    keyed = classes.select("label", "dims", "id", "embedding").mapInArrow(
-        _with_keys(passes), "pass int, label int, dims int, key long, id long, embedding array<float>")
-    links = keyed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
-        _neighbour_links(window, min_cosine), "a long, b long")
-    groups = saved(connected_components(links))
+    groups = _linked_groups(classes, min_cosine, passes, window)
     members = classes.join(groups, "id").select("component", "id", "copies", "embedding")
     counted = groups.join(_links_within(members, min_cosine), "id")
     known = classes.join(counted, "id", "left").select(

@@ -46,6 +46,19 @@ def test_vectors_are_grouped_like_all_pairs(spark):
     assert embedding_dedup.near_duplicate_vectors(frame.limit(0)).count() == 0
 
 
+def test_lone_pairs_are_found_among_many_vectors_that_lean_one_way(spark):
+    draw = np.random.default_rng(7)
+    units = draw.standard_normal((8000, 64)) / 8
+    units[1000:2000] = units[:1000] + 0.5 * draw.standard_normal((1000, 64)) / 8
+    units[:, 0] += 1
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (np.triu(units @ units.T >= 0.93, 1)).sum()
+    frame = spark.createDataFrame([(i, row, 0) for i, row in enumerate(units.tolist())],
+                                  "vec_id long, embedding array<float>, label int")
+    found = sum(row.n_links for row in embedding_dedup.near_duplicate_vectors(frame).collect()) / 2
+    assert links > 500 and 0.995 * links <= found <= links + 1
+
+
 def test_ids_and_decoded_text_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL_FILE)
     texts = [text for _, text, *_ in documents()]
