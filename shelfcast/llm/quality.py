@@ -1,14 +1,14 @@
 """Rank documents by quality, learned from preference pairs.
 
 A Bradley-Terry model gives each document a score such that the better one of a pair scores
-higher: logistic loss on the difference of the two documents' features. The scores of the
+higher: logistic loss on the difference of the two documents' features. The scores of all
 training rows then set the threshold, at the quantile that marks the known share of poor ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.llm.arrow_text import buffers, slices
+from shelfcast.llm.components import saved
+from shelfcast.operators.ranking import exact_quantile
 
 SAMPLE_ROWS = 20_000
 PAIRS = 200_000
@@ -65,26 +67,50 @@ def text_features(texts: pa.Array) -> np.ndarray:
                             np.log(packed / (filled + 20)) * np.log1p(sizes)])
 
 
-def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "text"):
-            made = text_features(part.column("text"))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("quality"), pa.FixedSizeListArray.from_arrays(
-                    pa.array(made.ravel()), made.shape[1]).cast(pa.list_(pa.float64()))],
-                ["quality", "features"])
+def with_features(docs: DataFrame) -> DataFrame:
+    """``docs`` with the column text replaced by its features, which take far less room."""
+    kept = docs.drop("text").schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                made = text_features(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(name) for name in kept.names), pa.FixedSizeListArray.from_arrays(
+                        pa.array(made.ravel()), made.shape[1]).cast(pa.list_(pa.float64()))],
+                    [*kept.names, "features"])
+
+    return docs.mapInArrow(run, T.StructType([*kept.fields, *T.StructType.fromDDL("features array<double>").fields]))
+
+
+def _raw_scores(model: QualityModel):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch.column("features").flatten().to_numpy().reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(model.raw(features))], ["raw"])
+    return run
 
 
-def fit_quality_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, pairs: int = PAIRS) -> QualityModel:
+def fit_quality_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, pairs: int = PAIRS,
+                      doc_id: str | None = None) -> QualityModel:
     """Learn from (text, quality) rows; quality 1 is preferred over 0.
 
-    Only the features of about ``sample_rows`` rows, taken by a hash of the text, reach the
-    driver. Rows without a label are ignored. Without a row of each label all scores are 0.5.
+    Rows may hold the ``features`` of their text in its place.
+    The weights are fitted on the driver to the features of about ``sample_rows`` single rows,
+    taken by a hash of ``doc_id``; rows without an id are drawn at random. The threshold
+    comes from all labelled rows. Rows without a label are ignored. Without a row of each label
+    in the sample all scores are 0.5.
     """
-    labelled = labelled.where("quality in (0, 1)")
-    share = min(1.0, sample_rows / max(1, labelled.count()))
-    rows = (labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-            .select("quality", "text").mapInArrow(_features_of, "quality int, features array<double>").toPandas())
+    draw = F.rand(0)
+    if doc_id:
+        hashed = F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        draw = F.when(F.col(doc_id).isNull(), draw).otherwise(hashed)
+    labelled = labelled.where("quality in (0, 1)").withColumn("draw", draw)
+    if "features" not in labelled.columns:
+        labelled = with_features(labelled.select("draw", "quality", "text"))
+    made = saved(labelled.select("draw", "quality", "features"))
+    count, good_share = made.agg(F.count("*"), F.avg("quality")).first()
+    rows = made.where(F.col("draw") < sample_rows / max(1, count)).select("quality", "features").toPandas()
     if rows["quality"].nunique() < 2:
         size = text_features(pa.array([""])).shape[1]
         return QualityModel(np.zeros(size), np.ones(size), np.zeros(size), 0.0)
@@ -102,8 +128,9 @@ def fit_quality_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, pairs
         slope = RIDGE * weights - gap.T @ wrong / pairs
         curve = (gap * (wrong * (1 - wrong))[:, None]).T @ gap / pairs + RIDGE * np.eye(len(weights))
         weights -= np.linalg.solve(curve, slope)
-    raw = scaled @ weights
-    return QualityModel(center, spread, weights, float(np.quantile(raw, 1 - good.mean())))
+    model = QualityModel(center, spread, weights, 0.0)
+    raw = made.select("features").mapInArrow(_raw_scores(model), "raw double")
+    return replace(model, threshold=exact_quantile(raw, "raw", 1 - good_share).first()["value"])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
@@ -135,5 +162,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality_model(docs.join(labels.where(~held_out()), "doc_id").select("text", "quality"))
+    known = with_features(docs.where(~held_out())).join(labels, "doc_id")
+    model = fit_quality_model(known, doc_id="doc_id")
     return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")

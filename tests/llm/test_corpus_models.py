@@ -115,6 +115,22 @@ def test_quality_ranks_prose_above_noise_it_has_not_seen(spark):
     assert {row.score for row in quality.score_quality(held, unlabelled).collect()} == {0.5}
 
 
+def test_quality_threshold_covers_all_rows_and_copies_do_not_fill_the_sample(spark):
+    draw = random.Random(5)
+    rows = [(i, None, 0) for i in range(300)]
+    for i in range(300, 3000):
+        noise = draw.random()
+        words = [draw.choice(["$$$", "BUY!!!", "#1"] if draw.random() < noise else ENGLISH) for _ in range(40)]
+        rows.append((i, " ".join(words), int(noise + draw.uniform(-0.3, 0.3) < 0.6)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality_model(frame.drop("doc_id"), sample_rows=200)
+    by_id = quality.fit_quality_model(frame, sample_rows=200, doc_id="doc_id")
+    good = sum(row[2] for row in rows)
+    for fitted in (model, by_id):
+        predicted = sum(row.predicted for row in quality.score_quality(frame, fitted).collect())
+        assert abs(predicted - good) <= 3
+
+
 def test_slots_are_shared_evenly_and_few_move_with_a_new_shard():
     names = [f"s{i}" for i in range(7)]
     before, after = (sharding.slot_owners(shards, 1009) for shards in (names, [*names, "s7"]))
