@@ -27,6 +27,7 @@ RADIUS = 3
 SEED = 42
 BLOCK = 1 << 17
 ROWS_PER_GROUP = 100_000
+LIST_ROWS = 10_000
 PAIRS_HELD = 1 << 20
 
 
@@ -96,23 +97,38 @@ def _links_in_lists(lists: pd.DataFrame, radius: int) -> pd.DataFrame:
     return pd.DataFrame({"a": a, "b": b})
 
 
-def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(a, b): links that connect all distinct fingerprints within ``radius`` (3 at most) bits.
+def _index(prints: DataFrame, list_rows: int) -> DataFrame:
+    """Index rows (fingerprint, way, shared) with the task (list, first, second) that compares them.
 
-    Distinct fingerprints travel, not documents, so copies cost one row. A list with very many
-    close fingerprints is compared in its task without keeping its pairs.
+    A list longer than ``list_rows`` is split into blocks; each pair of its blocks is a task.
     """
-    if not 0 <= radius <= 3:
-        raise ValueError("the index covers radii from 0 to 3")
     # Five shared bytes put three or more into one half of the fingerprint.
     ways = [half for start in (0, 4) for half in combinations(range(start, start + 4), 3)]
     masks = [sum(0xFF << (8 * byte) for byte in way) for way in ways]
     masks = [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
     groups = prints.count() * len(ways) // ROWS_PER_GROUP + 1
     keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in masks])
-    return (prints.select("fingerprint", F.posexplode(keys).alias("way", "shared"))
-            .withColumn("list", F.pmod(F.xxhash64("way", "shared"), F.lit(groups)))
-            .groupBy("list")
+    rows = prints.select("fingerprint", F.posexplode(keys).alias("way", "shared"))
+    long = rows.groupBy("way", "shared").agg(F.ceil(F.count("*") / list_rows).cast("int").alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), blocks).cast("int")
+    return (rows.join(F.broadcast(long.where("blocks > 1")), ["way", "shared"], "left")
+            .select("fingerprint", "way", "shared", own.alias("own"),
+                    F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+            .select("fingerprint", "way", "shared",
+                    F.pmod(F.xxhash64("way", "shared"), F.lit(groups)).alias("list"),
+                    F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second")))
+
+
+def fingerprint_links(prints: DataFrame, radius: int = RADIUS, list_rows: int = LIST_ROWS) -> DataFrame:
+    """(a, b): links that connect all distinct fingerprints within ``radius`` (3 at most) bits.
+
+    Distinct fingerprints travel, not documents, so copies cost one row. A list with very many
+    close fingerprints is compared block against block, without keeping its pairs.
+    """
+    if not 0 <= radius <= 3:
+        raise ValueError("the index covers radii from 0 to 3")
+    return (_index(prints, list_rows).groupBy("list", "first", "second")
             .applyInPandas(lambda rows: _links_in_lists(rows, radius), "a long, b long"))
 
 

@@ -135,6 +135,14 @@ def test_planted_fingerprints_of_any_three_bits_are_linked(spark):
     assert {frozenset((int(a), int(b))) for a, b in zip(base, near) if a != b} <= links
 
 
+def test_a_long_list_of_close_fingerprints_is_split_and_keeps_its_links(spark):
+    prints = spark.range(2000).selectExpr("id AS fingerprint")
+    sizes = simhash_dedup._index(prints, 200).groupBy("way", "shared", "first", "second").count()
+    assert sizes.agg({"count": "max"}).first()[0] < 600
+    groups = simhash_dedup.connected_components(simhash_dedup.fingerprint_links(prints, 1, 200)).collect()
+    assert {tuple(row) for row in groups} == {(i, 0) for i in range(2000)}
+
+
 @pytest.mark.parametrize("operator", [
     line_dedup.drop_repeated_lines, substring_dedup.drop_repeated_passages,
     suffix_dedup.drop_repeated_strings, simhash_dedup.near_duplicate_groups])
