@@ -1,10 +1,11 @@
 """Find the windows of a fixed length that also start in an earlier document.
 
 Consecutive windows that share a minimiser (the smallest hash of the short grams inside them)
-travel as one packed string to the bucket of that minimiser. Equal windows have equal
-minimisers, so each bucket can judge its windows alone. Strings that several texts of one
-task share are sent once, for the first of them, so a passage that fills a large part of the
-corpus still reaches its bucket as a few rows for each task.
+travel as one string to the bucket of that minimiser. A task packs the strings of a slice of text
+for each bucket, as packed ones take far less room in the shuffle; there are a few buckets for each
+shuffle partition, however large the corpus is. Past the shuffle the strings are plain rows again,
+sorted by minimiser within their partition. Equal windows have equal minimisers, so runs of whole
+minimisers are judged one after the other, and most end at once: only one document holds them.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrow_text import slices
+from shelfcast.llm.arrow_text import buffers, byte_lengths, slices
 from shelfcast.llm.bloom import BloomBits, build_filter, filter_bits
 from shelfcast.llm.components import saved
 
-PACK_BYTES = 16 << 20
-BUCKET_BYTES = 2 << 20
+PACK_BYTES = 4 << 20
+JUDGED_BYTES = 4 << 20
+BUCKETS_PER_PARTITION = 2
 NULL_IDS = 1 << 40
 LAST_ID = (1 << 63) - 1
 RANGES = "array<struct<start:int,count:int>>"
@@ -71,18 +73,16 @@ def document_order(doc_id: str, text: str) -> F.Column:
     return F.coalesce(F.col(doc_id).cast("long"), late)
 
 
-def _pack(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: pa.Array) -> bytes:
-    batch = pa.RecordBatch.from_arrays(
-        [pa.array(np.diff(doc, prepend=0)), pa.array(start.astype(np.int32)),
-         pa.array(count.astype(np.int32)), data], ["doc", "start", "count", "data"])
-    return zstandard.compress(batch.serialize(), 3)
-
-
-PACKED = pa.schema([("doc", pa.int64()), ("start", pa.int32()), ("count", pa.int32()),
-                    ("data", pa.large_binary())])
+PIECES = "key long, doc long, start int, count int, data binary"  # no data: known to repeat
+LAYOUT = {"key": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32, "size": np.int32}
 
 
 def _packer(cut: Cut, buckets: int):
+    """One row for each slice of text and bucket, with all strings that go there.
+
+    Of equal strings in a slice only the first document's is sent. The others are known to repeat
+    an earlier one, so their place travels without the string.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", PACK_BYTES):
@@ -93,25 +93,43 @@ def _packer(cut: Cut, buckets: int):
                 coded = pieces.data.dictionary_encode().indices.to_numpy()
                 first = np.full(coded.max() + 1, LAST_ID)
                 np.minimum.at(first, coded, doc)
-                later = doc > first[coded]  # known now, so only their place travels
+                later = doc > first[coded]
                 known = _runs(doc[later], pieces.start[later], pieces.count[later])
-                bucket = np.concatenate([mixed(pieces.key[~later]) % np.uint64(buckets),
-                                         known["doc"].to_numpy(np.uint64) % np.uint64(buckets)]).astype(np.int64)
+                key = np.concatenate([mixed(pieces.key[~later]), mixed(known["doc"].to_numpy().view(np.uint64))])
+                bucket = (key % np.uint64(buckets)).astype(np.int64)
                 doc, start, count = (np.concatenate([sent[~later], known[name]]) for name, sent in (
                     ("doc", doc), ("start", pieces.start), ("count", pieces.count)))
-                data = pa.concat_arrays([pieces.data.filter(pa.array(~later)),
-                                         pa.nulls(len(known), pieces.data.type)])
+                size = np.zeros(len(doc), np.int64)
+                size[:-len(known) or None] = byte_lengths(pieces.data)[~later]
                 order = np.lexsort((start, doc, bucket))
-                doc, start, count, bucket = (x[order] for x in (doc, start, count, bucket))
-                data = data.take(pa.array(order))
-                cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+                strings = pieces.data.filter(pa.array(~later)).take(pa.array(order[size[order] > 0]))
+                columns = {"key": key >> np.uint64(32), "doc": doc, "start": start, "count": count, "size": size}
+                columns = {name: columns[name][order].astype(kind) for name, kind in LAYOUT.items()}
+                data, ends = buffers(strings)[0].tobytes(), np.append(0, np.cumsum(columns["size"], dtype=np.int64))
+                cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+                packer = zstandard.ZstdCompressor(level=3)
+                packed = [packer.compress(b"".join([*(column[a:b].tobytes() for column in columns.values()), data[ends[a]:ends[b]]]))
+                          for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket[cuts[:-1]]), pa.array(
-                        [_pack(doc[a:b], start[a:b], count[a:b], data.slice(a, b - a))
-                         for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], ["bucket", "packed"])
+                    [pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)),
+                     pa.array(packed, pa.binary())], ["bucket", "rows", "packed"])
     return run
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The strings as plain rows."""
+    for batch in batches:
+        for rows, packed in zip(batch.column("rows").to_pylist(), batch.column("packed")):
+            whole, at, columns = zstandard.decompress(packed.as_py()), 0, {}
+            for name, kind in LAYOUT.items():
+                columns[name] = np.frombuffer(whole, kind, rows, at)
+                at += columns[name].nbytes
+            ends = np.append(0, np.cumsum(columns.pop("size"))).astype(np.int32)
+            data = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(whole[at:])])
+            columns["key"] = columns["key"].astype(np.int64)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns.values()), data], [*columns, "data"])
+
+
 def _runs(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pd.DataFrame:
     """Sorted ranges with those that touch or overlap in one document joined."""
     order = np.lexsort((start, doc))
@@ -123,20 +141,56 @@ def _runs(doc: np.ndarray, start: np.ndarray, count: np.ndarray) -> pd.DataFrame
     return pd.DataFrame({"doc": doc[apart], "start": start[apart], "count": last - start[apart]})
 
 
+def _repeats(rows: pa.Table, judge: Judge) -> pd.DataFrame:
+    """The ranges that repeat among strings sorted by minimiser and document."""
+    key, doc, start, count = (rows[name].to_numpy().astype(np.int64) for name in ("key", "doc", "start", "count"))
+    data = rows["data"].combine_chunks()
+    known = byte_lengths(data) == 0
+    own = np.flatnonzero(~known)
+    begins = np.flatnonzero(np.diff(key[own], prepend=-1))
+    if len(own):
+        several = np.minimum.reduceat(doc[own], begins) < np.maximum.reduceat(doc[own], begins)
+        own = own[np.repeat(several, np.diff(np.append(begins, len(own))))]
+    found = [(doc[known], start[known], count[known])]
+    # Of equal strings the first document's is judged; all windows of the others repeat it.
+    coded = data.take(pa.array(own)).dictionary_encode().indices.to_numpy()
+    first = np.full(coded.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(first, coded, doc[own])
+    later = doc[own] > first[coded]
+    found.append((doc[own[later]], start[own[later]], count[own[later]]))
+    own = own[~later]
+    size = count[own]
+    hit = judge(data.take(pa.array(own)), size, doc[own])
+    entry = np.repeat(own, size)[hit]
+    place = (np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size))[hit] + start[entry]
+    found.append((doc[entry], place, np.ones(len(entry), np.int64)))
+    return _runs(*map(np.concatenate, zip(*found)))
+
+
 def _finder(judge: Judge):
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [pa.ipc.read_record_batch(zstandard.decompress(packed), PACKED) for packed in rows["packed"]]
-        doc = np.concatenate([np.cumsum(part.column("doc").to_numpy()) for part in parts])
-        table = pa.Table.from_batches(parts).combine_chunks()
-        start, count = table["start"].to_numpy(), table["count"].to_numpy().astype(np.int64)
-        known = table["data"].combine_chunks().is_null().to_numpy(zero_copy_only=False)
-        own = np.flatnonzero(~known)
-        size = count[own]
-        hit = judge(table["data"].combine_chunks().drop_null(), size, doc[own])
-        entry = np.repeat(own, size)[hit]
-        place = (np.arange(len(hit)) - np.repeat(np.cumsum(size) - size, size))[hit] + start[entry]
-        return _runs(np.concatenate([doc[known], doc[entry]]), np.concatenate([start[known], place]),
-                     np.concatenate([count[known], np.ones(len(entry), np.int64)]))
+    """Judge runs of whole minimisers in a partition that is sorted by them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = [], None
+
+        def judged() -> pa.RecordBatch:
+            found = _repeats(pa.Table.from_batches(held).combine_chunks(), judge)
+            return pa.RecordBatch.from_pandas(found.astype({"start": np.int32, "count": np.int32}), preserve_index=False)
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            key = batch.column("key").to_numpy()
+            cut = int(np.searchsorted(key, key[-1]))  # the last minimiser may go on in the next batch
+            complete = cut > 0 or key[0] != last
+            if cut:
+                held.append(batch.slice(0, cut))
+            if held and complete and sum(part.nbytes for part in held) > JUDGED_BYTES:
+                yield judged()
+                held = []
+            held.append(batch.slice(cut))
+            last = key[-1]
+        if held:
+            yield judged()
     return run
 
 
@@ -144,13 +198,13 @@ def earlier_windows(docs: DataFrame, cut: Cut, judge: Judge) -> DataFrame:
     """(doc, ranges): for each document that has any, its windows that also start in an earlier one.
 
     ``docs`` holds doc, an id in document order, and text. ``cut`` packs texts; ``judge`` tells,
-    for the packed strings of a bucket with their window counts and documents, which windows
-    have an equal in an earlier document. The number of buckets follows the size of the corpus.
+    for strings with their window counts and documents, which windows have an equal in an earlier
+    document.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = size // BUCKET_BYTES + 1
-    return (docs.mapInArrow(_packer(cut, buckets), "bucket long, packed binary").groupBy("bucket")
-            .applyInPandas(_finder(judge), "doc long, start int, count int").groupBy("doc")
+    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (docs.mapInArrow(_packer(cut, buckets), "bucket int, rows int, packed binary").repartition("bucket")
+            .select("rows", "packed").mapInArrow(_unpack, PIECES).sortWithinPartitions("key", "doc")
+            .mapInArrow(_finder(judge), "doc long, start int, count int").groupBy("doc")
             .agg(F.collect_list(F.struct("start", "count")).alias("ranges")))
 
 

@@ -19,7 +19,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
                                             sliding_minimum, with_ranges)
 
 WINDOW_WORDS = 13
-GRAM_WORDS = 2
+GRAM_WORDS = 4
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -45,7 +45,9 @@ def _cut_words(window: int):
         if len(starts) < window:
             return Pieces(row[:0], row[:0], row[:0], row[:0].astype(np.uint64), pa.array([], pa.large_binary()))
         hashes = _word_hashes(data, starts, ends)
-        grams = mixed(hashes[:-1] * np.uint64(3) + hashes[1:])
+        grams = hashes
+        for width in (1, 2):  # runs of two, then of four words
+            grams = mixed(grams[:-width] * np.uint64(3) + grams[width:])
         smallest = sliding_minimum(grams, window - GRAM_WORDS + 1)
         first = np.flatnonzero(row[:len(smallest)] == row[window - 1:])
         new = np.flatnonzero((np.diff(first, prepend=-2) != 1) | (np.diff(smallest[first], prepend=0) != 0))

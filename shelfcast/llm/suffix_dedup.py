@@ -20,7 +20,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
                                             sliding_minimum, with_ranges)
 
 MIN_BYTES = 50
-GRAM_BYTES = 8
+GRAM_BYTES = 12
 SEGMENT = 1 << 18
 SHALLOW_BYTES = 18
 
@@ -37,7 +37,9 @@ def _cut_bytes(length: int):
         starts, counts, keys = [], [], []
         for begin in range(0, len(data) - length + 1, SEGMENT):
             part = data[begin:begin + SEGMENT + length - 1]
-            smallest = sliding_minimum(mixed(_eights(part, "<")), length - GRAM_BYTES + 1)
+            eight = _eights(part, "<")
+            grams = mixed(eight[:8 - GRAM_BYTES] ^ mixed(eight[GRAM_BYTES - 8:]))
+            smallest = sliding_minimum(grams, length - GRAM_BYTES + 1)
             first = np.arange(begin, begin + len(smallest))
             row = np.searchsorted(bounds, first[[0, -1]], side="right") - 1
             cuts = bounds[row[0] + 1:row[1] + 1] - begin  # where another text begins
