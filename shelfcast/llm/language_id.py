@@ -36,6 +36,7 @@ SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
 NEW_COLUMNS = ["lang_pred", "score", "spans"]
 SPANS = "array<struct<first_word:int,n_words:int,lang:string>>"
+ARROW_SPANS = pa.list_(pa.struct([("first_word", pa.int32()), ("n_words", pa.int32()), ("lang", pa.string())]))
 
 
 @dataclass(frozen=True)
@@ -82,15 +83,20 @@ def _words(texts: pa.Array) -> Words:
                  (gram * np.uint32(2654435761)) >> np.uint32(16), first, scripts)
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
+                       doc_id: str | None = None) -> LanguageModel:
     """Count trigrams and scripts of each language over about ``per_language`` texts of (text, lang).
 
-    The sample takes each row with the same chance for its language, by a hash of the text.
+    The sample takes each row with the same chance for its language, by a hash of ``doc_id``; rows
+    without an id are drawn at random. Without a labelled row the model knows no language.
     """
+    draw = F.rand(0)
+    if doc_id:
+        hashed = F.pmod(F.xxhash64(doc_id), F.lit(1 << 40)) / F.lit(float(1 << 40))
+        draw = F.when(F.col(doc_id).isNull(), draw).otherwise(hashed)
     labelled = labelled.where("lang is not null and text is not null")
     share = labelled.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
-    sample = labelled.join(F.broadcast(share), "lang").where(
-        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    sample = labelled.withColumn("draw", draw).join(F.broadcast(share), "lang").where("draw < share")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
@@ -145,6 +151,8 @@ def _best_path(scores: np.ndarray, per_text: np.ndarray, penalty: float) -> np.n
 
 
 def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> list[pa.Array]:
+    if not model.languages:
+        return [pa.array([UNKNOWN] * len(texts)), pa.array([0.0] * len(texts)), pa.array([[]] * len(texts), ARROW_SPANS)]
     words, langs = _words(texts), len(model.languages)
     each = np.zeros((len(words.lengths), langs))
     if len(each):
@@ -173,7 +181,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = S
 
     ``spans`` are runs of words in one language, ``lang_pred`` is the language of most letters
     and ``score`` its share of them. A text that is null or has no letter is ``und`` with score 0
-    and no spans. Columns already named like the new ones are replaced. Nothing is shuffled.
+    and no spans, and so is every text if the model knows no language. Columns already named like the new ones are replaced. Nothing is shuffled.
     """
     kept = docs.drop(*NEW_COLUMNS)
     shared = kept.sparkSession.sparkContext.broadcast(model)
@@ -198,6 +206,6 @@ def held_out() -> F.Column:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled ones not held out."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text", "lang")
-    model = fit_language_model(docs.where(~held_out()).select("text", "lang"))
+    model = fit_language_model(docs.where(~held_out()), doc_id="doc_id")
     return identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")

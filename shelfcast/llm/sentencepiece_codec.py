@@ -25,6 +25,7 @@ from shelfcast.llm.arrow_text import buffers, list_array, ranges, slices, with_c
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"
 TABLE_CHUNKS = 400_000
+TABLE_CHARS = 16_000_000
 
 
 @lru_cache(maxsize=2)
@@ -35,7 +36,8 @@ def _processor(model_file: str) -> sentencepiece.SentencePieceProcessor:
 class ChunkTable:
     """Ids of each distinct chunk seen by a task, in one flat array addressed by chunk number.
 
-    The table is emptied when it holds ``TABLE_CHUNKS`` chunks, which bounds its memory.
+    The table is emptied when it holds ``TABLE_CHUNKS`` chunks or ``TABLE_CHARS`` characters, which
+    bounds its memory.
     """
 
     def __init__(self, model_file: str):
@@ -46,14 +48,16 @@ class ChunkTable:
 
     def clear(self) -> None:
         self.numbers: dict[str, int] = {}
+        self.chars = 0
         self.ids = np.zeros(0, np.int32)
         self.lengths = np.zeros(0, np.int64)
 
     def _number(self, chunks: list[str]) -> np.ndarray:
         """The number of each chunk; chunks not seen before are segmented now."""
-        if len(self.numbers) > TABLE_CHUNKS:
+        if len(self.numbers) > TABLE_CHUNKS or self.chars > TABLE_CHARS:
             self.clear()
         new = [chunk for chunk in chunks if chunk not in self.numbers]
+        self.chars += sum(map(len, new))
         if new:
             # The library puts one marker in front itself, so a chunk goes in without its first.
             found = self.processor.encode([chunk[1:] for chunk in new], num_threads=1)
@@ -82,21 +86,31 @@ class ChunkTable:
         return flat, np.diff(total[np.searchsorted(starts, bounds)])
 
 
-def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, model_file: str, text: str = "text", ids: str = "ids",
+           decoded: str | None = None) -> DataFrame:
     """``docs`` with an ``ids`` column: the library's ids of each whole text, without begin or end ids.
 
-    A null or empty text has no ids. A column already named like ``ids`` is replaced. Rows stay
-    where they are: nothing is shuffled, and a lost task only repeats its own rows.
+    With ``decoded`` another column of that name holds what the ids decode to. A null or empty
+    text has no ids. Columns already named like the new ones are replaced. Rows stay where they
+    are: nothing is shuffled, and a lost task only repeats its own rows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = ChunkTable(model_file)
         for batch in batches:
             for part in slices(batch, text):
                 flat, lengths = table.encode(part.column(text))
-                yield with_column(part, ids, list_array(flat, lengths))
-
-    kept = [f for f in docs.schema.fields if f.name != ids]
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
+                made = with_column(part, ids, list_array(flat, lengths))
+                if decoded:
+                    ends = np.cumsum(lengths).tolist()
+                    texts = [table.processor.decode(flat[a:b].tolist()) if b > a else "" for a, b in zip([0, *ends], ends)]
+                    made = with_column(made, decoded, pa.array(texts, pa.string()))
+                yield made
+
+    kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        added.append(T.StructField(decoded, T.StringType()))
+    return docs.mapInArrow(run, T.StructType([*kept, *added]))
 
 
 def decode(docs: DataFrame, model_file: str, ids: str = "ids", text: str = "decoded") -> DataFrame:

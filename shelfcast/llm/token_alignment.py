@@ -79,10 +79,10 @@ class ByteLevelEncoder:
         self.fast = tiktoken.Encoding(file, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.file = file
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) > GAP_CHARS and LONG_GAP.search(text):
-            return self._original().encode(text, add_special_tokens=False).ids
-        return self.fast.encode_ordinary(text)
+            return np.array(self._original().encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.fast.encode_to_numpy(text, disallowed_special=())
 
     def _original(self) -> Tokenizer:
         tokenizer = Tokenizer.from_file(self.file)
@@ -163,7 +163,7 @@ def _align(texts: pa.Array, encoder: ByteLevelEncoder, table: ChunkTable, pieces
     data, bounds = buffers(spaced)
     coded = [encoder.encode(text) for text in spaced.to_pylist()]
     size_a = np.fromiter(map(len, coded), np.int64, len(coded))
-    ids_a = np.concatenate([np.asarray(ids, np.int64) for ids in coded])
+    ids_a = np.concatenate(coded)
     ids_b, size_b = table.encode(texts)
     usable = (_same_bytes(encoder.vocabulary, ids_a, size_a, data, bounds)
               & _same_bytes(pieces, ids_b, size_b, data, bounds) & (np.diff(bounds) > 1))

@@ -74,6 +74,13 @@ def test_ids_and_decoded_text_equal_the_library(spark):
         assert row.decoded == library.decode(ids)
 
 
+def test_one_pass_encodes_and_decodes(spark):
+    frame = spark.createDataFrame([(i, t, [1]) for i, (_, t, *_) in enumerate(documents())], "n int, text string, ids array<int>")
+    once = sentencepiece_codec.encode(frame, MODEL_FILE, decoded="back")
+    twice = sentencepiece_codec.decode(sentencepiece_codec.encode(frame, MODEL_FILE), MODEL_FILE, text="back")
+    assert once.columns == ["n", "text", "ids", "back"] and sorted(once.collect()) == sorted(twice.collect())
+
+
 ENGLISH = "the quick brown fox jumps over a lazy dog while they were walking through this old town with friends".split()
 GERMAN = "der schnelle braune fuchs springt über einen faulen hund während sie durch diese alte stadt gingen".split()
 GREEK = "ο γρήγορος καφέ αλεπού πηδάει πάνω από το τεμπέλικο σκυλί".split()
@@ -96,6 +103,38 @@ def test_languages_are_told_apart_and_mixed_texts_are_split(spark):
     assert language_id.identify_languages(odd.limit(0), model).count() == 0
 
 
+def plain_best_path(scores, penalty):
+    """Viterbi over one text, word by word."""
+    value, back = list(scores[0]), []
+    for row in scores[1:]:
+        step = [max(range(len(row)), key=lambda k: value[k] - penalty * (k != j)) for j in range(len(row))]
+        value = [row[j] + value[step[j]] - penalty * (step[j] != j) for j in range(len(row))]
+        back.append(step)
+    path = [max(range(len(value)), key=value.__getitem__)]
+    for step in reversed(back):
+        path.append(step[path[-1]])
+    return path[::-1]
+
+
+def test_language_paths_equal_a_plain_viterbi():
+    draw = np.random.default_rng(9)
+    sizes = np.array([0, 1, 7, 40, 3, 0, 200])
+    scores = draw.normal(0, 8, (sizes.sum(), 4))
+    found = np.split(language_id._best_path(scores, sizes, 12.0), np.cumsum(sizes)[:-1])
+    for own, path in zip(np.split(scores, np.cumsum(sizes)[:-1]), found):
+        assert path.tolist() == (plain_best_path(own.tolist(), 12.0) if len(own) else [])
+
+
+def test_languages_with_few_texts_or_none_are_no_obstacle(spark):
+    rows = [(i, " ".join(ENGLISH), "en") for i in range(300)] + [(i, " ".join(GERMAN), "de") for i in range(300, 600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_language_model(frame, per_language=20, doc_id="doc_id")
+    assert model.languages == ["de", "en"]  # one text each, repeated
+    unlabelled = language_id.fit_language_model(frame.withColumn("lang", language_id.F.lit(None).cast("string")))
+    marked = language_id.identify_languages(frame.limit(3), unlabelled).collect()
+    assert [(r.lang_pred, r.score, r.spans) for r in marked] == [("und", 0.0, [])] * 3
+
+
 def test_quality_ranks_prose_above_noise_it_has_not_seen(spark):
     draw = random.Random(4)
 
@@ -200,3 +239,21 @@ def test_pipeline_keeps_clean_documents_and_drops_planted_ones(spark, tmp_path):
     done = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert sorted(row.doc_id for row in done) == list(range(31))
     assert all(row.exact and row.n_tokens == len(row.ids) for row in done)
+
+
+def test_pipeline_keeps_further_columns_and_takes_odd_tables(spark, tmp_path):
+    draw = random.Random(9)
+    words = [a + b for a in ENGLISH for b in ("", "s", "ed", "ing")]
+    rows = [(i, " ".join(draw.choices(words, k=120)), None, 7.5, "mine", [i]) for i in range(12)]
+    rows += [rows[3], (90, None, None, 7.5, "mine", [1]), (91, "", None, 7.5, "mine", [1])]
+    schema = "doc_id long, text string, lang string, score double, kept_text string, spans array<int>"
+    bench = spark.createDataFrame([(0, "no such passage in here at all")], "item_id long, text string")
+    for name, kept in (("full", rows), ("empty", [])):
+        spark.createDataFrame(kept, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        bench.write.parquet(f"{tmp_path}/{name}/benchmark.parquet")
+    done = corpus_pipeline.run(spark, f"{tmp_path}/full")
+    assert done.columns == ["doc_id", "lang", "score", "kept_text", "spans", "ids", "n_tokens", "exact"]
+    found = done.collect()
+    assert {row.doc_id for row in found} == set(range(12))
+    assert all((row.score, row.kept_text, row.spans) == (7.5, "mine", [row.doc_id]) for row in found)
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0

@@ -80,7 +80,8 @@ def test_groups_and_link_statistics_equal_a_plain_restatement(spark, libraries):
 
 @pytest.mark.parametrize("text", [" " * 2_000_000, "a" * 300_000, " \n" * 200_000 + "x", "ab cd " * 100_000])
 def test_very_long_texts_are_encoded_like_the_library_does(libraries, text):
-    assert token_alignment.ByteLevelEncoder(FILES[0]).encode(text) == libraries[0].encode(text, add_special_tokens=False).ids
+    assert token_alignment.ByteLevelEncoder(FILES[0]).encode(text).tolist() == libraries[
+        0].encode(text, add_special_tokens=False).ids
 
 
 def test_no_documents_give_no_rows(spark):
