@@ -18,20 +18,37 @@ from shelfcast.session import checkpoint_root
 MIN_LANGUAGE_SHARE = 0.5
 
 
+def _bare(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, others): all further columns travel in one, so that no new column hides one of them."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` again, in their order."""
+    return rows.select(*[F.col(name if name in ("doc_id", "text") else f"others.`{name}`") for name in docs.columns])
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without a letter and those of which no language makes up half."""
-    model = language_id.fit_language_model(docs.select("text", "lang"))
-    marked = language_id.identify_languages(docs, model)
+    """Drop texts without a letter and those of which no language makes up half.
+
+    Languages are learned from the documents that name theirs. If none does, every text with a
+    letter stays, as nothing speaks against it.
+    """
+    model = language_id.fit_language_model(docs.select("doc_id", "text", "lang"), doc_id="doc_id")
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    marked = language_id.identify_languages(_bare(docs), model)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SHARE)
-    return marked.where(known).select(docs.columns)
+    return _restored(marked.where(known), docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take lines out that an earlier document holds; a document left without any text goes."""
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = line_dedup.drop_repeated_lines(_bare(docs))
     emptied = (F.col("n_dropped") > 0) & ~F.col("kept_text").rlike(r"[^\s]")
-    text = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return kept.where(~emptied).withColumns(text).select(docs.columns)
+    done = _restored(kept.where(~emptied).withColumn("text", F.col("kept_text")), docs)
+    return done.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else done
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,11 +64,16 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text, and whether they decode to the same text."""
+    """Token ids of every text in place of the text, and whether they decode to the same text.
+
+    Further columns stay, except that ids, n_tokens and exact are replaced.
+    """
     model_file = os.path.join(os.environ["TOKENIZER_DIR"], sentencepiece_codec.MODEL)
-    coded = sentencepiece_codec.decode(sentencepiece_codec.encode(docs, model_file), model_file)
-    return coded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
-                        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    coded = sentencepiece_codec.encode(_bare(docs), model_file, decoded="decoded")
+    new = {"ids": F.col("ids"), "n_tokens": F.size("ids"), "exact": F.col("decoded") == F.coalesce("text", F.lit(""))}
+    others = [name for name in docs.columns if name not in ("doc_id", "text", *new)]
+    return coded.select("doc_id", *[F.col(f"others.`{name}`") for name in others],
+                        *[column.alias(name) for name, column in new.items()])
 
 
 STAGES = [
