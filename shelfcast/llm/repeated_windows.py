@@ -24,9 +24,9 @@ from shelfcast.llm.arrow_text import buffers, byte_lengths, slices
 from shelfcast.llm.bloom import BloomBits, build_filter, filter_bits
 from shelfcast.llm.components import saved
 
-PACK_BYTES = 4 << 20
-JUDGED_BYTES = 4 << 20
-BUCKETS_PER_PARTITION = 2
+PACK_BYTES = 2 << 20
+JUDGED_BYTES = 2 << 20
+BUCKETS_PER_PARTITION = 4
 NULL_IDS = 1 << 40
 LAST_ID = (1 << 63) - 1
 RANGES = "array<struct<start:int,count:int>>"
@@ -113,6 +113,7 @@ def _packer(cut: Cut, buckets: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)),
                      pa.array(packed, pa.binary())], ["bucket", "rows", "packed"])
+        pa.default_memory_pool().release_unused()  # the worker lives on beside those of the next stage
     return run
 
 
@@ -201,8 +202,9 @@ def earlier_windows(docs: DataFrame, cut: Cut, judge: Judge) -> DataFrame:
     for strings with their window counts and documents, which windows have an equal in an earlier
     document.
     """
-    buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.mapInArrow(_packer(cut, buckets), "bucket int, rows int, packed binary").repartition("bucket")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = docs.mapInArrow(_packer(cut, BUCKETS_PER_PARTITION * partitions), "bucket int, rows int, packed binary")
+    return (packed.repartition(partitions, "bucket")
             .select("rows", "packed").mapInArrow(_unpack, PIECES).sortWithinPartitions("key", "doc")
             .mapInArrow(_finder(judge), "doc long, start int, count int").groupBy("doc")
             .agg(F.collect_list(F.struct("start", "count")).alias("ranges")))
