@@ -74,7 +74,10 @@ def document_order(doc_id: str, text: str) -> F.Column:
 
 
 PIECES = "key long, doc long, start int, count int, data binary"  # no data: known to repeat
-LAYOUT = {"key": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32, "size": np.int32}
+# The columns of packed strings; ``more`` is what a string has over its count in bytes, often always the same.
+LAYOUT = {"key": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32, "more": np.int32}
+KEY_SHIFT = np.uint64(40)
+PACK_LEVEL = 6
 
 
 def _packer(cut: Cut, buckets: int):
@@ -103,11 +106,11 @@ def _packer(cut: Cut, buckets: int):
                 size[:-len(known) or None] = byte_lengths(pieces.data)[~later]
                 order = np.lexsort((start, doc, bucket))
                 strings = pieces.data.filter(pa.array(~later)).take(pa.array(order[size[order] > 0]))
-                columns = {"key": key >> np.uint64(32), "doc": doc, "start": start, "count": count, "size": size}
+                columns = {"key": key >> KEY_SHIFT, "doc": doc, "start": start, "count": count, "more": size - count}
                 columns = {name: columns[name][order].astype(kind) for name, kind in LAYOUT.items()}
-                data, ends = buffers(strings)[0].tobytes(), np.append(0, np.cumsum(columns["size"], dtype=np.int64))
+                data, ends = buffers(strings)[0].tobytes(), np.append(0, np.cumsum(size[order]))
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-                packer = zstandard.ZstdCompressor(level=3)
+                packer = zstandard.ZstdCompressor(level=PACK_LEVEL)
                 packed = [packer.compress(b"".join([*(column[a:b].tobytes() for column in columns.values()), data[ends[a]:ends[b]]]))
                           for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -125,7 +128,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name, kind in LAYOUT.items():
                 columns[name] = np.frombuffer(whole, kind, rows, at)
                 at += columns[name].nbytes
-            ends = np.append(0, np.cumsum(columns.pop("size"))).astype(np.int32)
+            ends = np.append(0, np.cumsum(columns["count"] + columns.pop("more"))).astype(np.int32)
             data = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(whole[at:])])
             columns["key"] = columns["key"].astype(np.int64)
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns.values()), data], [*columns, "data"])

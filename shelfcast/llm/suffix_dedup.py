@@ -20,7 +20,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
                                             sliding_minimum, with_ranges)
 
 MIN_BYTES = 50
-GRAM_BYTES = 12
+GRAM_BYTES = 10
 SEGMENT = 1 << 18
 SHALLOW_BYTES = 18
 
