@@ -69,6 +69,71 @@ def restock_quantities(coverage: DataFrame, offers: DataFrame, target_days: int
                        "available_quantity", "unit_cost", ordered.cast("double").alias("order_qty"))
 
 
+def restock_needs(stock: DataFrame, summary: DataFrame, target_days: int = HORIZON_DAYS,
+                  coverage_days: float = COVERAGE_DAYS) -> DataFrame:
+    """(sku, sku_need): whole units that bring each low SKU's summed stock to ``target_days`` of cover.
+
+    SKUs with cover enough need 0.  As in ``restock_quantities`` the need is worked
+    out in decimals from units sold and selling days, not from their rounded quotient.
+    """
+    exact = "decimal(28,6)"
+    rows = (stock.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.sum(F.col("on_hand").cast(exact)).alias("_stock"))
+            .join(summary.select("sku", "avg_daily_sales", "days_sold", "total_quantity"), "sku", "left"))
+    idle = F.coalesce("avg_daily_sales", F.lit(0.0)) == 0
+    rate = F.when(idle, F.lit(ZERO_RATE)).otherwise(F.col("avg_daily_sales"))
+    units = F.when(idle, F.lit(ZERO_RATE)).otherwise(F.col("total_quantity")).cast(exact)
+    rows = (rows.withColumn("_low", F.col("_stock").cast("double") / rate < coverage_days)
+            .withColumn("_days", F.when(idle, F.lit(1)).otherwise(F.col("days_sold")).cast("decimal(9,0)"))
+            .withColumn("_short", F.lit(target_days) * units - F.col("_stock") * F.col("_days")))
+    whole = F.expr("_short div _days + if(_short % _days > 0, 1, 0)")
+    return rows.select("sku", F.when(F.col("_low") & (F.col("_short") > 0), whole).otherwise(F.lit(0))
+                       .cast("double").alias("sku_need"))
+
+
+def purchase_orders(needs: DataFrame, offers: DataFrame) -> DataFrame:
+    """Split each SKU's need over its suppliers, cheapest first, within what each can ship.
+
+    An offer is usable with a known cost and a whole unit or more; of a supplier's
+    usable offers for a SKU only the cheapest counts.  What the cheaper offers ship
+    is a running sum over the SKU's few suppliers, so each order follows from its
+    own row.  Ties in cost go to the smaller supplier name.
+    """
+    usable = (offers.withColumn("_units", F.floor("available_quantity").cast("double"))
+              .where(F.col("unit_cost").isNotNull() & (F.col("_units") >= 1)))
+    best = Window.partitionBy("sku", "supplier_name").orderBy("unit_cost", F.col("available_quantity").desc())
+    cheaper = Window.partitionBy("sku").orderBy("unit_cost", "supplier_name").rowsBetween(
+        Window.unboundedPreceding, -1)
+    shipped = F.coalesce(F.sum("_units").over(cheaper), F.lit(0.0))
+    return (needs.where("sku_need > 0").join(usable, "sku")
+            .withColumn("_place", F.row_number().over(best)).where("_place = 1")
+            .withColumn("order_qty", F.least(F.col("_units"), F.col("sku_need") - shipped)).where("order_qty > 0")
+            .select("supplier_name", "sku", "unit_cost", "order_qty",
+                    (F.col("order_qty") * F.col("unit_cost")).alias("line_cost"), "sku_need"))
+
+
+def unmet_needs(needs: DataFrame, orders: DataFrame) -> DataFrame:
+    """(sku, sku_need, ordered, missing): SKUs whose need the suppliers cannot fully meet."""
+    ordered = orders.groupBy("sku").agg(F.sum("order_qty").alias("ordered"))
+    return (needs.join(ordered, "sku", "left").withColumn("ordered", F.coalesce("ordered", F.lit(0.0)))
+            .withColumn("missing", F.col("sku_need") - F.col("ordered")).where("missing > 0"))
+
+
+def stockout_forecast(daily: DataFrame, stock: DataFrame) -> DataFrame:
+    """Each SKU's stock after every forecast day, and the first day on which none is left.
+
+    ``daily`` holds the forecast of (sku, forecast_date, predicted_qty).  Stock rows of
+    a SKU are summed and taken as what is there before its first forecast date; SKUs
+    without one are left out.  ``stockout_date`` is null if the stock lasts.
+    """
+    on_hand = stock.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.sum("on_hand").alias("on_hand"))
+    whole = Window.partitionBy("sku")
+    so_far = whole.orderBy("forecast_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    left = F.greatest(F.col("on_hand") - F.sum("predicted_qty").over(so_far), F.lit(0.0))
+    out = F.min(F.when(F.col("projected_stock") == 0, F.col("forecast_date"))).over(whole)
+    return (daily.join(on_hand, "sku").withColumn("projected_stock", left).withColumn("stockout_date", out)
+            .select("sku", "forecast_date", "on_hand", "predicted_qty", "projected_stock", "stockout_date"))
+
+
 def restock_without_offer(restock: DataFrame) -> DataFrame:
     """SKUs that need restocking but that no supplier offers at all."""
     return (restock.where(F.col("supplier_name").isNull() & F.col("sku").isNotNull())

@@ -76,6 +76,8 @@ newest AS (
   AND items.fetched_at = n.v.fetched_at AND items.page_id = n.v.page_id
   AND items.order_pos = n.v.order_pos"""
 
+ORDER_HISTORY_COMPACTION_SQL = ORDER_PAGE_UPSERT_SQL.replace("order_pages", "slice_pages")
+
 
 def order_range_extract(spark: SparkSession, data_dir: str, from_date: str = RANGE_FROM,
                         to_date: str = RANGE_TO) -> DataFrame:

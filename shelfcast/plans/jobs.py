@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.parsing import is_csv_file
 from shelfcast.operators import backtest as BT
+from shelfcast.operators import demand as D
 from shelfcast.operators import features as FE
 from shelfcast.operators import forecast as FC
 from shelfcast.operators import master_data as M
 from shelfcast.operators import orders as O
 from shelfcast.operators import pages as PG
 from shelfcast.operators import planning as PL
-from shelfcast.plans import forecasting
+from shelfcast.plans import forecasting, planning
 from shelfcast.plans.features import _candidates, backtest_rows
 from shelfcast.plans.planning import offers_table, stock_table, summary_table, trend_table
 from shelfcast.session import fresh_folder
@@ -44,30 +45,117 @@ def _report(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
-def daily_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the restock, sourcing and action tables; report rows written per table.
+def _replaced(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and read it back."""
+    sinks.replace_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _ranked(sourcing: DataFrame) -> DataFrame:
+    return sourcing.orderBy("rank_no", "sku", "supplier_name", "trend_source")
+
+
+def _write_plan(spark: SparkSession, stock: DataFrame, summary: DataFrame, offers: DataFrame, trends: DataFrame,
+                out: str) -> list[tuple[str, int]]:
+    """Replace the restock, sourcing and action tables; rows written per table.
 
     The action list is built from the two tables just written, so it matches
     them exactly and the restock and sourcing plans run once.
     """
+    restock = PL.restock_report(PL.stock_coverage(stock, summary), offers)
+    rows = [("restock_recommendations", sinks.replace_table(restock, f"{out}/restock_recommendations")),
+            ("sourcing_recommendations", sinks.replace_table(_ranked(PL.sourcing_report(trends, offers)),
+                                                             f"{out}/sourcing_recommendations"))]
+    actions = PL.inventory_actions(*[spark.read.parquet(f"{out}/{name}") for name, _ in rows])
+    return [*rows, ("final_inventory_actions", sinks.replace_table(actions, f"{out}/final_inventory_actions"))]
+
+
+def daily_planning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the restock, sourcing and action tables; report rows written per table."""
     out = _out(spark, out_dir, "daily-planning")
-    offers = offers_table(spark, data_dir)
-    coverage = PL.stock_coverage(stock_table(spark, data_dir), summary_table(spark, data_dir))
-    restock_rows = sinks.replace_table(PL.restock_report(coverage, offers),
-                                       f"{out}/restock_recommendations")
-    sourcing = PL.sourcing_report(trend_table(spark, data_dir), offers)
-    sourcing_rows = sinks.replace_table(
-        sourcing.orderBy("rank_no", "sku", "supplier_name", "trend_source"),
-        f"{out}/sourcing_recommendations")
-    actions = PL.inventory_actions(spark.read.parquet(f"{out}/restock_recommendations"),
-                                   spark.read.parquet(f"{out}/sourcing_recommendations"))
-    action_rows = sinks.replace_table(actions, f"{out}/final_inventory_actions")
-    return _report(spark, [("restock_recommendations", restock_rows),
-                           ("sourcing_recommendations", sourcing_rows),
-                           ("final_inventory_actions", action_rows)],
+    return _report(spark, _write_plan(spark, stock_table(spark, data_dir), summary_table(spark, data_dir),
+                                      offers_table(spark, data_dir), trend_table(spark, data_dir), out),
                    "table_name string, rows_written bigint")
 
 
+def restock_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the table of restock recommendations and return it."""
+    return _replaced(planning.restock_report(spark, data_dir), f"{_out(spark, out_dir, 'restock')}/restock_recommendations")
+
+
+def sourcing_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the table of sourcing recommendations, stored by rank, and return it."""
+    return _replaced(_ranked(planning.sourcing_report(spark, data_dir)),
+                     f"{_out(spark, out_dir, 'sourcing')}/sourcing_recommendations")
+
+
+def action_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the combined action table and return it."""
+    return _replaced(planning.inventory_actions(spark, data_dir), f"{_out(spark, out_dir, 'actions')}/final_inventory_actions")
+
+
+def supplier_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the typed supplier offer table and return it."""
+    return _replaced(offers_table(spark, data_dir), f"{_out(spark, out_dir, 'master-data')}/supplier_master")
+
+
+def stock_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the typed stock table and return it."""
+    return _replaced(stock_table(spark, data_dir), f"{_out(spark, out_dir, 'master-data')}/my_stock")
+
+
+def trend_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the typed trend table and return it."""
+    return _replaced(trend_table(spark, data_dir), f"{_out(spark, out_dir, 'master-data')}/trend_data")
+
+
+def supplier_purchase_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn low stock into orders to suppliers, the cheapest first; returns the stored orders.
+
+    SKUs under 15 days of cover are brought to 30.  A second table, ``unmet_needs``,
+    lists the SKUs whose suppliers cannot ship all that is needed.
+    """
+    out = _out(spark, out_dir, "purchase-orders")
+    needs = _replaced(PL.restock_needs(stock_table(spark, data_dir), summary_table(spark, data_dir)), f"{out}/restock_needs")
+    orders = _replaced(PL.purchase_orders(needs, offers_table(spark, data_dir)), f"{out}/purchase_orders")
+    unmet = sinks.replace_table(PL.unmet_needs(needs, orders), f"{out}/unmet_needs")
+    log.info("%d SKUs need more than their suppliers can ship", unmet)
+    return orders
+
+
+def stockout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Project each SKU's stock over its 30-day forecast and name the day it runs out.
+
+    Fails when no SKU has three selling days.
+    """
+    forecast = forecasting.sku_demand_forecast(spark, data_dir)
+    return _replaced(PL.stockout_forecast(forecast, stock_table(spark, data_dir)),
+                     f"{_out(spark, out_dir, 'stockout')}/stockout_forecast")
+
+
+def extract_to_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole planning run: merge extracted orders, load the CSV folders, rebuild the action list.
+
+    Extracted orders go to the keyed history in ``out_dir`` and take the place of all
+    stored lines with their ids, even where an order has lost its lines since.  Every
+    table is replaced and runs are merged by key, so a second run changes nothing.
+    """
+    out = _out(spark, out_dir, "extract-to-actions")
+    order_history.merge_pages(spark, tables.order_pages(spark, data_dir), f"{out}/order_history")
+    extracted = order_history.newest_orders(spark, f"{out}/order_history").select(F.col("o.id").alias("order_id"))
+    kept = tables.order_lines(spark, data_dir).join(extracted, "order_id", "left_anti")
+    events = O.sales_events(kept).unionByName(
+        O.sales_events(order_history.history_lines(spark, f"{out}/order_history")))
+
+    csv_folder_load(spark, data_dir, f"{out}/feeds")
+    feeds = {folder: spark.read.parquet(f"{out}/feeds/{folder}") for folder in csv_folders.FOLDER_COLUMNS}
+    offers = _replaced(M.supplier_offers(feeds["supplier_lists"]), f"{out}/supplier_master")
+    stock = _replaced(M.stock_rows(feeds["my_stock"]), f"{out}/my_stock")
+    trends = _replaced(M.trend_rows(feeds["trend_data"]), f"{out}/trend_data")
+    _write_plan(spark, stock, D.sales_summary(D.daily_sales(events)), offers, trends, out)
+    return spark.read.parquet(f"{out}/final_inventory_actions")
+
+
 def _refresh_master_tables(spark: SparkSession, supplier: DataFrame, stock: DataFrame,
                            trend: DataFrame, out: str) -> DataFrame:
     rows = []
@@ -105,12 +193,11 @@ def master_data_refresh_from_folders(spark: SparkSession, supplier_dir: str, sto
 def csv_folder_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the stored feed files and replace the raw feed table of each folder."""
     out = _out(spark, out_dir, "feed-tables")
-    rows = csv_folders.parse_feed_files(tables.read_table(spark, data_dir, "feed_files"))
+    files = tables.read_table(spark, data_dir, "feed_files")
     written = []
     for folder, columns in csv_folders.FOLDER_COLUMNS.items():
-        sinks.replace_table(rows.where(F.col("folder") == folder).select("folder", "file_name", *columns),
-                            f"{out}/{folder}")
-        written.append(spark.read.parquet(f"{out}/{folder}"))
+        rows = csv_folders.parse_feed_files(files.where(F.col("folder") == folder))
+        written.append(_replaced(rows.select("folder", "file_name", *columns), f"{out}/{folder}"))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), written).select(
         "folder", "file_name", *csv_folders.FEED_COLUMNS)
 
@@ -223,6 +310,19 @@ def order_page_upsert(spark: SparkSession, data_dir: str, history_dir: str | Non
     return order_history.history_lines(spark, out)
 
 
+def order_history_compaction(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """Merge the runs of many short slices, fold them into one snapshot and read the history from it.
+
+    The versions that this call wrote and folded are removed again: no reader can have
+    begun between the two.
+    """
+    out = _out(spark, history_dir, "order-history")
+    merged = order_history.merge_pages(spark, tables.read_table(spark, data_dir, "slice_pages"), out)
+    order_history.compact(spark, out)
+    order_history.remove_folded(spark, out, merged)
+    return order_history.history_lines(spark, out)
+
+
 def order_extract_restart(spark: SparkSession, data_dir: str, history_dir: str | None = None,
                           stop_after: int | None = None) -> DataFrame:
     """Apply runs one by one in order of first fetch, recording each as committed.

@@ -222,3 +222,27 @@ SELECT sku, stock_source, on_hand, avg_daily_sales, days_coverage, supplier_name
        CASE WHEN n > 0 AND available_quantity IS NOT NULL
             THEN CAST((n + 1000 * days - 1) // (1000 * days) AS DOUBLE) ELSE 0.0 END AS order_qty
 FROM need"""
+
+
+# Needs and whole units are small numbers of thousandths, so integers keep the sums exact.
+SUPPLIER_PURCHASE_ORDERS_SQL = f"""WITH {EVENTS_CTE}, {DAILY_CTE}, {SUMMARY_CTE}, {STOCK_CTE}, {SUPPLIER_CTE},
+totals AS (SELECT sku, CAST(round(1000 * sum(on_hand)) AS BIGINT) AS stock FROM stock WHERE sku IS NOT NULL GROUP BY sku),
+rates AS (
+  SELECT t.sku, t.stock, coalesce(avg_daily_sales, 0) = 0 AS idle, avg_daily_sales,
+         CASE WHEN coalesce(avg_daily_sales, 0) = 0 THEN 1 ELSE days_sold END AS days,
+         CAST(CASE WHEN coalesce(avg_daily_sales, 0) = 0 THEN 10 ELSE round(1000 * total_quantity) END AS BIGINT) AS units
+  FROM totals t LEFT JOIN summary s ON t.sku = s.sku),
+needs AS (
+  SELECT sku, (30 * units - stock * days + 1000 * days - 1) // (1000 * days) AS need FROM rates
+  WHERE stock / 1000 / (CASE WHEN idle THEN 0.01 ELSE avg_daily_sales END) < 15 AND 30 * units > stock * days),
+usable AS (
+  SELECT sku, supplier_name, unit_cost, floor(available_quantity) AS units FROM offers
+  WHERE unit_cost IS NOT NULL AND available_quantity >= 1
+  QUALIFY row_number() OVER (PARTITION BY sku, supplier_name ORDER BY unit_cost, available_quantity DESC) = 1),
+placed AS (
+  SELECT u.*, need, coalesce(sum(units) OVER (PARTITION BY u.sku ORDER BY unit_cost, supplier_name
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS cheaper
+  FROM usable u JOIN needs n ON u.sku = n.sku)
+SELECT supplier_name, sku, unit_cost, CAST(least(units, need - cheaper) AS DOUBLE) AS order_qty,
+       least(units, need - cheaper) * unit_cost AS line_cost, CAST(need AS DOUBLE) AS sku_need
+FROM placed WHERE need > cheaper"""

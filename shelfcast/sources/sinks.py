@@ -65,3 +65,9 @@ def list_markers(spark: SparkSession, folder: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath))
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself; nothing happens where it is gone already."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
