@@ -62,3 +62,8 @@ def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
     """The batch with ``name`` appended, or replaced where it exists."""
     names = [n for n in batch.schema.names if n != name]
     return pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), values], [*names, name])
+
+
+def release_memory() -> None:
+    """Return what a task no longer needs: its Python worker lives on beside those of the next stage."""
+    pa.default_memory_pool().release_unused()

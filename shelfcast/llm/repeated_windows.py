@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrow_text import buffers, byte_lengths, slices
+from shelfcast.llm.arrow_text import buffers, byte_lengths, release_memory, slices
 from shelfcast.llm.bloom import BloomBits, build_filter, filter_bits
 from shelfcast.llm.components import saved
 
@@ -116,7 +116,7 @@ def _packer(cut: Cut, buckets: int):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)),
                      pa.array(packed, pa.binary())], ["bucket", "rows", "packed"])
-        pa.default_memory_pool().release_unused()  # the worker lives on beside those of the next stage
+        release_memory()
     return run
 
 
@@ -195,6 +195,8 @@ def _finder(judge: Judge):
             last = key[-1]
         if held:
             yield judged()
+        held.clear()
+        release_memory()
     return run
 
 
@@ -228,6 +230,7 @@ def with_ranges(docs: DataFrame, found: DataFrame) -> DataFrame:
             seen = BloomBits(bits, known.value)
             for batch in batches:
                 yield batch.filter(pa.array(seen.holds(hashes(batch)) == held))
+            release_memory()
         return run
 
     return (docs.mapInArrow(only(True), docs.schema).join(found, "doc", "left")

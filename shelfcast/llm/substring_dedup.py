@@ -19,6 +19,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
                                             sliding_minimum, with_ranges)
 
 WINDOW_WORDS = 13
+RESULT_BYTES = 1 << 20
 GRAM_WORDS = 4
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -97,7 +98,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", RESULT_BYTES):
                 kept, total, removed = [], [], []
                 for content, parts in zip(byte_rows(part.column("text")), part.column("ranges").to_pylist()):
                     words = content.split()

@@ -20,6 +20,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
                                             sliding_minimum, with_ranges)
 
 MIN_BYTES = 50
+RESULT_BYTES = 1 << 20
 GRAM_BYTES = 10
 SEGMENT = 1 << 18
 SHALLOW_BYTES = 18
@@ -153,7 +154,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = MIN_BYTES, doc_id: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", RESULT_BYTES):
                 made = []
                 for content, parts in zip(byte_rows(part.column("text")), part.column("ranges").to_pylist()):
                     gone = covered(parts, length, len(content)) if parts else np.zeros(0, bool)
