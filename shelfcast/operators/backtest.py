@@ -1,8 +1,11 @@
 """Global sales model: one MLlib gradient-boosted tree model over all SKUs.
 
-The labelled rows are split by a seeded hash (see ``features.split_flag``),
-written once to the shared checkpoint folder so the iterative fit reads a
-short lineage, and fitted with MLlib's distributed ``GBTRegressor``.
+The labelled rows are split by a seeded hash (see ``features.split_flag``) and
+written once to the shared checkpoint folder.  Rows with the same features are one
+row to a regression tree, so MLlib's distributed ``GBTRegressor`` is fitted on
+distinct feature vectors with their mean label, weighted by their number of rows.
+The vectors are bounded by offers, trends and calendar days; every boosting round
+scans them instead of all sales.
 """
 
 from __future__ import annotations
@@ -34,23 +37,21 @@ def fit_and_score(split_rows: DataFrame, n_trees: int = 100, learning_rate: floa
     spark = split_rows.sparkSession
     checkpoint_root(spark)
     rows = split_rows.checkpoint(eager=True)
-    slots = 2 * spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < slots:
-        # Small inputs come out of adaptive coalescing in a few partitions; every
-        # boosting round scans them, so give each core two shares.
-        rows = rows.repartition(slots).checkpoint(eager=True)
-    vec_cols = [F.coalesce(F.col(c).cast("double"),
-                           F.lit(MISSING_PRICE if c == "avg_market_price" else 0.0)).alias(f"_f_{c}")
-                for c in MODEL_FEATURES]
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in MODEL_FEATURES],
-                                outputCol="_features")
-    prepared = assembler.transform(rows.select("*", *vec_cols))
-    model = GBTRegressor(featuresCol="_features", labelCol="target_sales",
+    names = [f"_f_{c}" for c in MODEL_FEATURES]
+    vec_cols = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING_PRICE if c == "avg_market_price" else 0.0)).alias(name)
+                for c, name in zip(MODEL_FEATURES, names)]
+    assembler = VectorAssembler(inputCols=names, outputCol="_features")
+    prepared = rows.select("*", *vec_cols)
+    vectors = (prepared.where(~F.col("is_test")).groupBy(*names)
+               .agg(F.avg("target_sales").alias("_label"), F.count(F.lit(1)).cast("double").alias("_weight"))
+               .repartition(2 * spark.sparkContext.defaultParallelism, *names).checkpoint(eager=True))
+    total = vectors.agg(F.sum("_weight")).first()[0] or 1.0
+    model = GBTRegressor(featuresCol="_features", labelCol="_label", weightCol="_weight",
                          predictionCol="predicted_sales", maxIter=n_trees, stepSize=learning_rate,
-                         maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
+                         maxDepth=max_depth, minWeightFractionPerNode=min(0.49, min_rows_per_leaf / total),
                          maxBins=max_bins, lossType="squared", seed=seed,
-                         checkpointInterval=10).fit(prepared.where(~F.col("is_test")))
-    scored = model.transform(prepared.where(F.col("is_test")))
+                         checkpointInterval=10).fit(assembler.transform(vectors))
+    scored = model.transform(assembler.transform(prepared.where(F.col("is_test"))))
     out = scored.select(*OUTPUT_COLUMNS[:-2], F.col("target_sales").alias("actual_sales"),
                         "predicted_sales")
     return out, rows
