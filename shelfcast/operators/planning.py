@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.demand import VELOCITY_DAYS
 from shelfcast.operators.ranking import dense_order_rank
 
 COVERAGE_DAYS = 15.0
@@ -111,6 +112,47 @@ def purchase_orders(needs: DataFrame, offers: DataFrame) -> DataFrame:
                     (F.col("order_qty") * F.col("unit_cost")).alias("line_cost"), "sku_need"))
 
 
+def overstock(stock: DataFrame, velocities: DataFrame, offers: DataFrame, daily: DataFrame) -> DataFrame:
+    """SKUs with at least one unit more than recent demand uses up in 30 days and the safety days.
+
+    ``surplus`` is worked out in decimals from the units sold, not from their rounded rate.
+    ``tied_up`` values it at the lowest known cost, and is null where no offer names one.
+    """
+    exact = "decimal(28,6)"
+    held = stock.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.sum(F.col("on_hand").cast(exact)).alias("_stock"))
+    sold = F.greatest((F.col("units_per_day") * VELOCITY_DAYS).cast(exact), F.lit(0).cast(exact))
+    over = (held.join(velocities, "sku", "left").withColumn("units_per_day", F.coalesce("units_per_day", F.lit(0.0)))
+            .withColumn("_over", F.col("_stock") * VELOCITY_DAYS - sold * (HORIZON_DAYS + SAFETY_DAYS))
+            .withColumn("surplus", F.expr(f"_over div {VELOCITY_DAYS}").cast("double")).where("surplus >= 1"))
+    return (over.join(offers.groupBy("sku").agg(F.min("unit_cost").alias("unit_cost")), "sku", "left")
+            .join(daily.groupBy("sku").agg(F.max("order_date").alias("last_date")), "sku", "left")
+            .select("sku", F.col("_stock").cast("double").alias("on_hand"), "units_per_day", "surplus", "unit_cost",
+                    (F.col("surplus") * F.col("unit_cost")).alias("tied_up"), "last_date"))
+
+
+def plan_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each SKU and action of two action lists: added, removed or kept, with its figures in both.
+
+    Both lists meet in one aggregation, so a SKU with very many rows is combined before the
+    shuffle.  Rows without SKU are left out.
+    """
+    figures = ["sku", "action", "days_coverage", "potential_margin"]
+    both = (old.select(*figures, F.lit("old").alias("side")).unionByName(new.select(*figures, F.lit("new").alias("side")))
+            .where(F.col("sku").isNotNull()))
+
+    def of(side: str, column: str) -> Column:
+        return F.when(F.col("side") == side, F.col(column))
+
+    sides = ["old", "new"]
+    found = both.groupBy("sku", "action").agg(
+        *[F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides],
+        *[F.min(of(side, "days_coverage")).alias(f"{side}_coverage") for side in sides],
+        *[F.max(of(side, "potential_margin")).alias(f"{side}_margin") for side in sides])
+    change = F.when(F.col("old_rows") == 0, "added").when(F.col("new_rows") == 0, "removed").otherwise("kept")
+    return found.select("sku", "action", change.alias("change"), "old_rows", "new_rows", "old_coverage", "new_coverage",
+                        "old_margin", "new_margin")
+
+
 def unmet_needs(needs: DataFrame, orders: DataFrame) -> DataFrame:
     """(sku, sku_need, ordered, missing): SKUs whose need the suppliers cannot fully meet."""
     ordered = orders.groupBy("sku").agg(F.sum("order_qty").alias("ordered"))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.parsing import is_csv_file
 from shelfcast.operators import backtest as BT
 from shelfcast.operators import demand as D
+from shelfcast.operators import demand_models as DM
 from shelfcast.operators import features as FE
 from shelfcast.operators import forecast as FC
 from shelfcast.operators import master_data as M
@@ -29,8 +30,8 @@ from shelfcast.operators import planning as PL
 from shelfcast.plans import forecasting, planning
 from shelfcast.plans.features import _candidates, backtest_rows
 from shelfcast.plans.planning import offers_table, stock_table, summary_table, trend_table
-from shelfcast.session import fresh_folder
-from shelfcast.sources import csv_folders, jdbc_tables, order_history, sinks, tables
+from shelfcast.session import checkpoint_root, fresh_folder
+from shelfcast.sources import csv_folders, jdbc_tables, order_history, sinks, snapshots, tables
 
 log = logging.getLogger(__name__)
 
@@ -133,6 +134,14 @@ def stockout_forecast(spark: SparkSession, data_dir: str, out_dir: str | None =
                      f"{_out(spark, out_dir, 'stockout')}/stockout_forecast")
 
 
+def _merged_events(spark: SparkSession, data_dir: str, history_dir: str) -> DataFrame:
+    """Sales of the stored lines and of the extracted orders, which replace all stored lines with their ids."""
+    order_history.merge_pages(spark, tables.order_pages(spark, data_dir), history_dir)
+    extracted = order_history.newest_orders(spark, history_dir).select(F.col("o.id").alias("order_id"))
+    kept = tables.order_lines(spark, data_dir).join(extracted, "order_id", "left_anti")
+    return O.sales_events(kept).unionByName(O.sales_events(order_history.history_lines(spark, history_dir)))
+
+
 def extract_to_actions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole planning run: merge extracted orders, load the CSV folders, rebuild the action list.
 
@@ -141,12 +150,7 @@ def extract_to_actions(spark: SparkSession, data_dir: str, out_dir: str | None =
     table is replaced and runs are merged by key, so a second run changes nothing.
     """
     out = _out(spark, out_dir, "extract-to-actions")
-    order_history.merge_pages(spark, tables.order_pages(spark, data_dir), f"{out}/order_history")
-    extracted = order_history.newest_orders(spark, f"{out}/order_history").select(F.col("o.id").alias("order_id"))
-    kept = tables.order_lines(spark, data_dir).join(extracted, "order_id", "left_anti")
-    events = O.sales_events(kept).unionByName(
-        O.sales_events(order_history.history_lines(spark, f"{out}/order_history")))
-
+    events = _merged_events(spark, data_dir, f"{out}/order_history")
     csv_folder_load(spark, data_dir, f"{out}/feeds")
     feeds = {folder: spark.read.parquet(f"{out}/feeds/{folder}") for folder in csv_folders.FOLDER_COLUMNS}
     offers = _replaced(M.supplier_offers(feeds["supplier_lists"]), f"{out}/supplier_master")
@@ -156,6 +160,26 @@ def extract_to_actions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/final_inventory_actions")
 
 
+def plan_change_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the action list of a whole planning run and say how it differs from the one before.
+
+    The lists are versions of one table: readers see the old or the new one whole, and older
+    ones stay readable.  The first call in ``out_dir`` starts from the list of the stored tables.
+    """
+    out = _out(spark, out_dir, "plan-changes")
+    lists = f"{out}/action_lists"
+    if not snapshots.versions(spark, lists):
+        snapshots.publish(spark, lists, {"actions": planning.inventory_actions(spark, data_dir)})
+    snapshots.publish(spark, lists, {"actions": extract_to_actions(spark, data_dir, f"{out}/run")})
+    old, new = [spark.read.parquet(f"{version}/actions") for version in snapshots.versions(spark, lists)[-2:]]
+    return PL.plan_changes(old, new)
+
+
+def overstock_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the table of SKUs with more stock than the buying rule asks for and return it."""
+    return _replaced(planning.overstock_report(spark, data_dir), f"{_out(spark, out_dir, 'overstock')}/overstock")
+
+
 def _refresh_master_tables(spark: SparkSession, supplier: DataFrame, stock: DataFrame,
                            trend: DataFrame, out: str) -> DataFrame:
     rows = []
@@ -222,6 +246,51 @@ def forecast_buy_list(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored
 
 
+def refresh_forecasts(spark: SparkSession, events: DataFrame, store_dir: str) -> DataFrame:
+    """Bring the forecasts in ``store_dir`` up to date with ``events``; returns each SKU's state and total.
+
+    Only SKUs that are new or whose training days changed are fitted.  SKUs with later sales
+    alone are predicted anew with their stored model, and all others keep their forecast.  A
+    version holds models and forecasts that belong together.  SKUs that may no longer be
+    forecast are left out of it.  Fails when no SKU has three selling days.
+    """
+    checkpoint_root(spark)
+    rows = FE.daily_training_rows(D.daily_sales(events)).checkpoint()
+    if rows.isEmpty():
+        raise forecasting.NoForecastableSku("no SKU has 3 selling days")
+    stored = snapshots.versions(spark, store_dir)
+    before = {name: spark.read.parquet(f"{stored[-1]}/{name}") for name in ("skus", "trees", "daily_forecast")} if stored else {}
+    skus = DM.with_states(DM.training_prints(rows), before.get("skus")).checkpoint()
+
+    changed = rows.where("is_train").join(skus.where("state IN ('new', 'refit')"), "sku", "left_semi")
+    partitions = FC.fit_partitions(spark, changed.count(), DM.ROWS_PER_PARTITION)
+    trees = DM.fit_trees(changed, partitions).checkpoint()
+    if before:
+        trees = trees.unionByName(before["trees"].join(skus.where("state IN ('shifted', 'kept')"), "sku", "left_semi"))
+    moved = FE.forecast_calendar(FE.forecast_seeds(rows)).join(skus.where("state <> 'kept'"), "sku", "left_semi")
+    daily = DM.predict(trees, moved)
+    if before:
+        daily = daily.unionByName(before["daily_forecast"].join(skus.where("state = 'kept'"), "sku", "left_semi"))
+    version = snapshots.publish(spark, store_dir, {"skus": skus, "trees": trees, "daily_forecast": daily})
+    return (spark.read.parquet(f"{version}/skus")
+            .join(FC.forecast_totals(spark.read.parquet(f"{version}/daily_forecast")), "sku")
+            .select("sku", "state", F.date_add("last_date", 1).alias("first_date"), "forecast_30d"))
+
+
+def forecast_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge extracted orders into the history and refresh the stored forecasts from it.
+
+    The first call in ``out_dir`` begins with the forecasts of the stored order lines alone.
+    """
+    out = _out(spark, out_dir, "forecast-refresh")
+    if not snapshots.versions(spark, f"{out}/forecasts"):
+        try:
+            refresh_forecasts(spark, O.sales_events(tables.order_lines(spark, data_dir)), f"{out}/forecasts")
+        except forecasting.NoForecastableSku:
+            log.info("the stored order lines allow no forecast yet")
+    return refresh_forecasts(spark, _merged_events(spark, data_dir, f"{out}/order_history"), f"{out}/forecasts")
+
+
 def order_page_ingest(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Append the lines of every successful run to the order table in ``history_dir``.
 

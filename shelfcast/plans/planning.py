@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import master_data as M
 from shelfcast.operators import planning as PL
-from shelfcast.operators.demand import daily_sales, sales_summary
-from shelfcast.operators.orders import sales_events
+from shelfcast.operators.demand import daily_sales, sales_summary, velocity
+from shelfcast.operators.orders import sales_events, valid_order_times
 from shelfcast.plans.sql_common import (
-    DAILY_CTE, DECIMAL_RE, EVENTS_CTE, STOCK_CTE, SUMMARY_CTE, SUPPLIER_CTE, TREND_CTE, sql_key,
+    DAILY_CTE, DECIMAL_RE, EVENTS_CTE, STOCK_CTE, SUMMARY_CTE, SUPPLIER_CTE, TREND_CTE, VELOCITY_CTE, sql_key,
 )
 from shelfcast.sources import tables
 
@@ -224,6 +224,27 @@ SELECT sku, stock_source, on_hand, avg_daily_sales, days_coverage, supplier_name
 FROM need"""
 
 
+def overstock_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs with more stock than the buying rule would ever ask for, and the money this ties up."""
+    lines = tables.order_lines(spark, data_dir)
+    events = sales_events(lines)
+    return PL.overstock(stock_table(spark, data_dir), velocity(events, valid_order_times(lines)),
+                        offers_table(spark, data_dir), daily_sales(events))
+
+
+OVERSTOCK_REPORT_SQL = f"""WITH {EVENTS_CTE}, {VELOCITY_CTE}, {STOCK_CTE}, {SUPPLIER_CTE},
+held AS (
+  SELECT s.sku, sum(on_hand) AS on_hand, coalesce(any_value(units_per_day), 0) AS units_per_day
+  FROM stock s LEFT JOIN velocity v ON s.sku = v.sku WHERE s.sku IS NOT NULL GROUP BY s.sku),
+spare AS (
+  SELECT *, CAST(round(30000 * on_hand) - 37 * greatest(round(30000 * units_per_day), 0) AS BIGINT) // 30000 AS surplus
+  FROM held)
+SELECT sku, on_hand, units_per_day, CAST(surplus AS DOUBLE) AS surplus, unit_cost, surplus * unit_cost AS tied_up, last_date
+FROM spare LEFT JOIN (SELECT sku, min(unit_cost) AS unit_cost FROM offers GROUP BY sku) USING (sku)
+LEFT JOIN (SELECT sku, max(CAST(created_at AS DATE)) AS last_date FROM events GROUP BY sku) USING (sku)
+WHERE surplus >= 1"""
+
+
 # Needs and whole units are small numbers of thousandths, so integers keep the sums exact.
 SUPPLIER_PURCHASE_ORDERS_SQL = f"""WITH {EVENTS_CTE}, {DAILY_CTE}, {SUMMARY_CTE}, {STOCK_CTE}, {SUPPLIER_CTE},
 totals AS (SELECT sku, CAST(round(1000 * sum(on_hand)) AS BIGINT) AS stock FROM stock WHERE sku IS NOT NULL GROUP BY sku),

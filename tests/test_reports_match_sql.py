@@ -63,6 +63,7 @@ CASES = [
     (jobs.master_data_refresh, planning.MASTER_DATA_REFRESH_SQL),
     (jobs.sourcing_table, planning.SOURCING_REPORT_SQL),
     (jobs.supplier_purchase_orders, planning.SUPPLIER_PURCHASE_ORDERS_SQL),
+    (jobs.overstock_report, planning.OVERSTOCK_REPORT_SQL),
     (jobs.order_history_compaction, ingest.ORDER_HISTORY_COMPACTION_SQL),
     (streams.stream_daily_sku_sales, demand.DAILY_SKU_SALES_SQL),
     (streams.stream_sku_sales_summary, demand.SKU_SALES_SUMMARY_SQL),
