@@ -146,29 +146,27 @@ SELECT order_id, CAST(sum(rows) AS BIGINT) AS line_rows, CAST(sum(versions) AS B
 FROM per_line GROUP BY order_id HAVING max(rows) >= 2"""
 
 
-def live_order_extract(spark: SparkSession, data_dir: str, slice_days: int = 7,
-                       transport: str = "recorded", **options: str) -> DataFrame:
-    """Order lines fetched from the paged order API, one date slice per task.
-
-    Covers the creation dates of the successful extract slices.  With the default
-    ``recorded`` transport the API is replayed from the order-pages table of
-    ``data_dir``; pass ``transport="http"`` and ``base_url``/``token`` options
-    to read the live shop instead.
+def live_order_extract(spark: SparkSession, data_dir: str, slice_days: int = 7, **options: str) -> DataFrame:
+    """Order lines of the creation dates that the successful extract runs cover.
+
+    With a ``base_url`` (and further options of ``sources.order_api``) they are fetched from the
+    shop's paged API, ``slice_days`` days per task.  Without one the recorded pages are read
+    instead, each order in its newest version; a day that no successful run covers is an error.
     """
-    order_api.register(spark)
-    pages_path = tables.table_path(data_dir, "order_pages")
-    span = (PG.successful_pages(tables.order_pages(spark, data_dir))
-            .agg(F.min("slice_from").alias("lo"), F.max("slice_to").alias("hi")).first())
-    if span["lo"] is None:
-        return spark.createDataFrame([], PG.order_lines_from_orders(
-            spark.read.format(order_api.SOURCE_NAME).schema(order_api.ORDER_ROW_SCHEMA)
-            .options(from_date="1970-01-01", to_date="1970-01-01", transport=transport,
-                     pages_path=pages_path).load()).schema)
-    raw = (spark.read.format(order_api.SOURCE_NAME)
-           .options(from_date=span["lo"], to_date=span["hi"], slice_days=str(slice_days),
-                    transport=transport, pages_path=pages_path, **options)
-           .load())
-    return PG.order_lines_from_orders(raw)
+    good = PG.successful_pages(tables.order_pages(spark, data_dir))
+    span = good.agg(F.min("slice_from").alias("lo"), F.max("slice_to").alias("hi")).first()
+    if "base_url" in options:
+        order_api.register(spark)
+        start = span["lo"] or "1970-01-01"
+        return PG.order_lines_from_orders(
+            spark.read.format(order_api.SOURCE_NAME)
+            .options(from_date=start, to_date=span["hi"] or start, slice_days=str(slice_days), **options).load())
+    missing = PG.first_uncovered_day(good).first()["day"]
+    if missing:
+        raise LookupError(f"no successful run covers {missing}, part of {span['lo']}..{span['hi']}")
+    created = F.substring("o.created_at", 1, 10)
+    newest = PG.latest_order_versions(PG.page_orders(good))
+    return PG.order_lines_from_orders(newest.where((created >= span["lo"]) & (created < span["hi"])))
 
 
 def extract_replay_plan(spark: SparkSession, data_dir: str) -> DataFrame:

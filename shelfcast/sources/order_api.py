@@ -7,14 +7,9 @@ none is left.  Rows are raw orders (nested customer and line items); typing
 and flattening happen in Spark with ``operators.pages``.  A non-200 answer
 that survives the retries fails the task instead of saving a partial extract.
 
-Transports are chosen by the ``transport`` option:
-
-* ``http`` - the shop's REST endpoint (``base_url`` option; the access token
-  goes in the header named by ``auth_header``); the next page comes from the
-  ``Link`` header.
-* ``recorded`` - replays pages recorded in an order-pages Parquet table
-  (``pages_path``) for the runs that cover each slice (see
-  ``RecordedTransport``).  Used to rerun extracts offline and in tests.
+Options: ``base_url`` of the shop's order endpoint, ``token`` and the header that carries it
+(``auth_header``), the range ``from_date`` and ``to_date``, ``slice_days`` and ``retries``.
+Pages that were recorded earlier are a table; read them with ``plans.ingest``.
 """
 
 from __future__ import annotations
@@ -23,6 +18,7 @@ import datetime as dt
 import json
 import re
 import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -112,65 +108,6 @@ class HttpTransport:
         return 599, None, None
 
 
-class RecordedTransport:
-    """Serve a slice from recorded API pages, one recorded page per request.
-
-    ``replay=newest_successful`` (default) combines all runs that overlap the
-    slice and whose pages all succeeded, each order in its newest version; it
-    fails when they leave a day of the slice uncovered.  ``replay=newest``
-    replays the newest overlapping run exactly as recorded, error pages
-    included, to reproduce a failed extract.
-    """
-
-    def __init__(self, options: dict):
-        self.pages_path = options["pages_path"]
-        self.only_successful = options.get("replay", "newest_successful") == "newest_successful"
-        self._served: dict = {}
-
-    def first(self, slice_from: str, slice_to: str) -> str:
-        return f"recorded:{slice_from}:{slice_to}:0"
-
-    def _pages(self, slice_from: str, slice_to: str) -> list[dict]:
-        import pyarrow.parquet as pq
-        runs: dict[int, list[dict]] = {}
-        for page in pq.read_table(self.pages_path, filters=[
-                ("slice_from", "<", slice_to), ("slice_to", ">", slice_from)]).to_pylist():
-            runs.setdefault(page["run_id"], []).append(page)
-        if not self.only_successful:
-            newest = max(runs.values(), key=lambda run: min(p["fetched_at"] for p in run), default=[])
-            return sorted(newest, key=lambda page: page["page_no"])
-        good = [page for run in runs.values() if all(p["status"] == 200 for p in run) for page in run]
-        reached = slice_from
-        for start, end in sorted({(page["slice_from"], page["slice_to"]) for page in good}):
-            if start <= reached:
-                reached = max(reached, end)
-        if reached < slice_to:
-            raise LookupError(f"no successful run covers {reached}, part of {slice_from}..{slice_to}")
-        good.sort(key=lambda page: (page["fetched_at"], page["page_id"]))
-        newest_place = {order["id"]: (page["page_id"], place) for page in good
-                        for place, order in enumerate(page["orders"] or ())}
-        for page in good:
-            page["orders"] = [order for place, order in enumerate(page["orders"] or ())
-                              if newest_place[order["id"]] == (page["page_id"], place)]
-        return good
-
-    def fetch(self, url: str):
-        _, slice_from, slice_to, index = url.split(":")
-        key = (slice_from, slice_to)
-        if key not in self._served:
-            self._served[key] = self._pages(slice_from, slice_to)
-        pages = self._served[key]
-        i = int(index)
-        if i >= len(pages):
-            return 200, [], None
-        more = i + 1 < len(pages)
-        return (pages[i]["status"], pages[i]["orders"],
-                f"recorded:{slice_from}:{slice_to}:{i + 1}" if more else None)
-
-
-TRANSPORTS = {"http": HttpTransport, "recorded": RecordedTransport}
-
-
 class OrderApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -181,7 +118,7 @@ class OrderApiReader(DataSourceReader):
         return [SlicePartition(i, lo, hi) for i, (lo, hi) in enumerate(slices)]
 
     def read(self, partition: SlicePartition):
-        transport = TRANSPORTS[self.options.get("transport", "http")](self.options)
+        transport = HttpTransport(self.options)
         url = transport.first(partition.slice_from, partition.slice_to)
         page_no = 0
         while url:

@@ -105,7 +105,7 @@ def test_restart_resumes_without_repeats(spark, pages_dir, scratch_dir):
     assert Counter(map(tuple, resumed.collect())) == full
 
 
-def test_recorded_order_api_extract(spark, pages_dir):
+def test_recorded_pages_give_the_newest_orders(spark, pages_dir):
     got = ingest.live_order_extract(spark, pages_dir, slice_days=1)
     rows = sorted((r.order_id, r.line_no, r.quantity) for r in got.collect())
     assert rows == [(10, 1, 5.0), (12, 1, 1.0), (12, 2, None), (13, 1, 3.0)]  # newest version of each order
@@ -150,16 +150,6 @@ def test_velocity_stream_keeps_late_rows_on_the_window_start(spark, scratch_dir)
     assert [tuple(r) for r in R.current_velocity(spark, f"{scratch_dir}/sink").collect()] == [("A", 2.0)]
 
 
-def test_order_api_failure_fails_the_task(spark, pages_dir):
-    order_api.register(spark)
-    df = (spark.read.format(order_api.SOURCE_NAME)
-          .options(from_date="2024-01-01", to_date="2024-01-02", transport="recorded",
-                   replay="newest", pages_path=os.path.join(pages_dir, "failed_pages.parquet"))
-          .load())
-    with pytest.raises(Exception, match="500"):
-        df.collect()
-
-
 @pytest.mark.parametrize("header, target", [
     (None, None), ("", None), ('<https://a.invalid/1>; rel="previous"', None),
     ('<https://a.invalid/1>; rel="previous", <https://a.invalid/2?ids=3,4;5>; rel="next"',
