@@ -4,9 +4,11 @@ In each pass a vector gets a key of concatenated random hyperplane bits; the pla
 the mean of its label, so that they part vectors which all lean one way. Sorting by the key
 puts similar vectors close together, where each is compared with a bounded window of
 neighbours. Passes use other hyperplanes; the verified pairs of all passes are united. A pass
-finds a smaller share of the pairs the more vectors a label has, so rounds of passes go on
-until what they still add shows that hardly any pair is missing. Within the groups found this
-way every vector's links are then counted exactly, block against block.
+finds a smaller share of the pairs the more vectors a label has, and of pairs that are only
+just close enough, so rounds of passes go on until hardly any such pair is missing. Probes tell:
+made-up partners, as far from one in ``PROBED`` vectors as a link may reach, that travel along.
+Within the groups found this way every vector's links are then counted exactly, block against
+block.
 """
 
 from __future__ import annotations
@@ -25,10 +27,14 @@ MIN_COSINE = 0.93
 PASSES = 6
 WINDOW = 256
 MISSING = 0.001
+PROBED = 16
+PROBES_MISSING = 0.003
 PAIRS_HELD = 1 << 20
 KEY_BITS = 48
 BLOCK_ROWS = 2000
 ORDER = ["pass", "label", "dims", "key", "id"]
+VECTOR = ["label", "dims", "id", "embedding", "mean", "probe"]
+VECTOR_TYPES = "label int, dims int, id long, embedding array<float>, mean array<float>, probe boolean"
 
 
 def _unit_rows(values: pa.Array | pd.Series) -> np.ndarray:
@@ -65,6 +71,26 @@ def _label_means(classes: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("place", "value")))["value"].alias("mean"))
 
 
+def _probes(min_cosine: float):
+    """Replace each vector by one in a random direction from it, only just close enough to be linked."""
+    cosine = min_cosine + 0.001 * (1 - min_cosine)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dims = batch.column("dims").to_numpy()
+            for size in np.unique(dims):
+                part = batch.filter(pa.array(dims == size))
+                units = _unit_rows(part.column("embedding"))
+                aside = np.random.default_rng([abs(int(part.column("id")[0].as_py())), int(size)]).standard_normal(units.shape)
+                aside -= (aside * units).sum(1, keepdims=True) * units
+                aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+                rows = (cosine * units + np.sqrt(1 - cosine * cosine) * aside).astype(np.float32)
+                made = pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), int(size)).cast(pa.list_(pa.float32()))
+                yield pa.RecordBatch.from_arrays(
+                    [made if name == "embedding" else part.column(name) for name in VECTOR], VECTOR)
+    return run
+
+
 def _with_keys(passes: range):
     """Repeat each vector once a pass, with the key that orders it there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,12 +106,15 @@ def _with_keys(passes: range):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(part.num_rows, number, np.int32)), part.column("label"),
                          part.column("dims"), pa.array(key), part.column("id"),
-                         part.column("embedding")], [*ORDER, "embedding"])
+                         part.column("embedding"), part.column("probe")], [*ORDER, "embedding", "probe"])
     return run
 
 
 def _neighbour_links(window: int, min_cosine: float):
-    """Compare each row of a sorted partition with the ``window`` rows after it, or some more."""
+    """Compare each row of a sorted partition with the ``window`` rows after it, or some more.
+
+    Gives links between vectors, and the ids of probes that met a vector they link with.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = None
         for batch in batches:
@@ -95,42 +124,56 @@ def _neighbour_links(window: int, min_cosine: float):
             group = np.stack([batch.column(name).to_numpy() for name in ORDER[:3]], 1)
             cuts = [0, *(np.flatnonzero((np.diff(group, axis=0) != 0).any(1)) + 1), len(group)]
             ids, held, size = batch.column("id").to_numpy(), [], 0
+            probe, met = batch.column("probe").to_numpy(zero_copy_only=False), np.zeros(len(ids), bool)
             for start, end in zip(cuts[:-1], cuts[1:]):
                 units = _unit_rows(batch.column("embedding").slice(start, end - start))
                 for first in range(0, len(units), window):
                     cosine = units[first:first + window] @ units[first:first + 2 * window].T
-                    near, far = np.nonzero(np.triu(cosine >= min_cosine, 1))
-                    held.append((ids[start + first + near], ids[start + first + far]))
+                    near, far = (start + first + side for side in np.nonzero(np.triu(cosine >= min_cosine, 1)))
+                    met[near[probe[near] & ~probe[far]]] = True
+                    met[far[probe[far] & ~probe[near]]] = True
+                    real = ~probe[near] & ~probe[far]
+                    near, far = near[real], far[real]
+                    held.append((ids[near], ids[far]))
                     size += len(near)
                     if size > PAIRS_HELD:
                         held, size = [forest(*map(np.concatenate, zip(*held)))], 0
             if held:
                 a, b = forest(*map(np.concatenate, zip(*held)))
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                found = np.concatenate([a, ids[met]]), np.concatenate([b, ids[met]])
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, found), pa.array(np.arange(len(found[0])) >= len(a))], ["a", "b", "probe"])
     return run
 
 
 def _linked_groups(classes: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
     """(id, component) of all linked vectors, from as many rounds of ``passes`` as it takes.
 
-    Each round joins about the same share of the groups still apart. The last two rounds thus
-    tell how many joins are missing; at ``MISSING`` of those made, or fewer, no round follows.
+    Rounds end when at most ``PROBES_MISSING`` of the probes have met no vector yet, and the
+    last two rounds suggest that at most ``MISSING`` of all joins are still to be made.
     """
     means = saved(_label_means(classes))
-    vectors = classes.select("label", "dims", "id", "embedding").join(means, ["label", "dims"])
+    vectors = classes.join(means, ["label", "dims"]).withColumn("probe", F.lit(False)).select(VECTOR)
+    # In one dimension no vector is only just close enough.
+    probes = saved(vectors.where((F.col("dims") > 1) & (F.pmod(F.xxhash64("id"), F.lit(PROBED)) == 0))
+                   .withColumn("probe", F.lit(True)).mapInArrow(_probes(min_cosine), VECTOR_TYPES))
+    allowed = PROBES_MISSING * probes.count()
     groups, joined, before, number = None, 0, None, 0
     while True:
-        keyed = vectors.mapInArrow(
+        keyed = vectors.union(probes).mapInArrow(
             _with_keys(range(number, number + passes)),
-            "pass int, label int, dims int, key long, id long, embedding array<float>")
-        links = keyed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
-            _neighbour_links(window, min_cosine), "a long, b long")
+            "pass int, label int, dims int, key long, id long, embedding array<float>, probe boolean")
+        found = saved(keyed.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER).mapInArrow(
+            _neighbour_links(window, min_cosine), "a long, b long, probe boolean"))
+        probes = saved(probes.join(found.where("probe").select(F.col("a").alias("id")), "id", "left_anti").select(VECTOR))
+        links = found.where("NOT probe").select("a", "b")
         if groups is not None:
             links = links.union(groups)
         groups = saved(connected_components(links))
         total = groups.where("id != component").count()
         new, joined, number = total - joined, total, number + passes
-        if before is not None and (new == 0 or new < before and new * new / (before - new) <= MISSING * total):
+        settled = before is not None and (new == 0 or new < before and new * new / (before - new) <= MISSING * total)
+        if settled and probes.count() <= allowed:
             return groups
         before = new
 
@@ -174,8 +217,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, p
     empty, all zero, hold null or non-finite components or have no id link with nothing. Equal
     vectors are compared once, however many copies there are. A pair of near copies is missed
     only if no pass brings the two, or a chain between them, within ``window`` rows of each
-    other in one partition. Rounds of ``passes`` are repeated until about one in a thousand
-    such pairs or fewer are missing, so larger labels get more. Further columns are ignored.
+    other in one partition. Rounds of ``passes`` are repeated until about three in a thousand
+    or fewer of the pairs at ``min_cosine`` are missing, and fewer of the closer ones, so larger
+    labels get more. Further columns are ignored.
     """
     rows = vectors.select("vec_id", "embedding", "label", F.size("embedding").alias("dims"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import sentencepiece
 from corpus_rows import SCHEMA, documents
@@ -59,6 +60,25 @@ def test_lone_pairs_are_found_among_many_vectors_that_lean_one_way(spark):
     assert links > 500 and 0.995 * links <= found <= links + 1
 
 
+def test_pairs_at_the_threshold_are_found_beside_many_closer_ones(spark):
+    draw = np.random.default_rng(3)
+    units = draw.standard_normal((24000, 64)) + 1.2 * draw.standard_normal((4, 64))[draw.integers(0, 4, 24000)]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+
+    def partners(rows, cosine):
+        aside = draw.standard_normal(rows.shape)
+        aside -= (aside * rows).sum(1, keepdims=True) * rows
+        return cosine * rows + np.sqrt(1 - cosine ** 2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    units[12000:18000] = partners(units[:6000], 0.999)
+    units[18000:19000] = partners(units[6000:7000], 0.932)
+    frame = spark.createDataFrame(pd.DataFrame({"vec_id": range(24000), "embedding": list(units), "label": 0}),
+                                  "vec_id long, embedding array<float>, label int")
+    found = {row.vec_id: row.component_id for row in embedding_dedup.near_duplicate_vectors(frame).collect()}
+    assert sum(found[12000 + i] == found[i] for i in range(6000)) >= 5998
+    assert sum(found[18000 + i] == found[6000 + i] for i in range(1000)) >= 990
+
+
 def test_ids_and_decoded_text_equal_the_library(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL_FILE)
     texts = [text for _, text, *_ in documents()]
