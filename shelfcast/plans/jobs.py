@@ -291,6 +291,28 @@ def forecast_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return refresh_forecasts(spark, _merged_events(spark, data_dir, f"{out}/order_history"), f"{out}/forecasts")
 
 
+def forecast_horizon_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              ages: tuple[int, ...] = (29, 59, 89)) -> DataFrame:
+    """Forecast 30 days from past dates, ``ages`` days before the latest order, and compare with what sold.
+
+    Each cutoff sees only earlier sales.  A second table, ``horizon_errors``, holds the mean
+    absolute error per cutoff.
+    """
+    out = _out(spark, out_dir, "horizon-backtest")
+    lines = tables.order_lines(spark, data_dir)
+    daily = _replaced(D.daily_sales(O.sales_events(lines)), f"{out}/daily_sales")
+    rows = _replaced(FE.daily_training_rows(FC.sales_before_cutoffs(daily, O.valid_order_times(lines), list(ages))),
+                     f"{out}/training_rows")
+    seeds = FE.forecast_seeds(rows)
+    scored = FC.score_per_sku(rows, FE.forecast_calendar(seeds), FC.fit_partitions(spark, rows.count()))
+    compared = _replaced(FC.compare_horizons(FC.forecast_totals(FC.daily_forecast(scored)), seeds, daily),
+                         f"{out}/horizon_backtest")
+    for row in _replaced(FC.horizon_errors(compared), f"{out}/horizon_errors").orderBy("cutoff").collect():
+        log.info("from %s: mean error %.2f over %d SKUs (days before repeated: %.2f)",
+                 row["cutoff"], row["mae"], row["skus"], row["naive_mae"])
+    return compared
+
+
 def order_page_ingest(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Append the lines of every successful run to the order table in ``history_dir``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.plans import forecasting, jobs
 from shelfcast.sources import snapshots
-from tests.rawdata import write_tables
+from tests.rawdata import line, write_tables
 
 EVENTS = "sku string, created_at timestamp_ntz, quantity double"
 
@@ -54,3 +54,24 @@ def test_refreshed_forecasts_equal_new_ones(spark, data_root, scratch_dir):
     stored = spark.read.parquet(f"{snapshots.versions(spark, f'{scratch_dir}/forecasts')[-1]}/daily_forecast")
     anew = {(r.sku, r.forecast_date): r.predicted_qty for r in forecasting.sku_demand_forecast(spark, data_dir).collect()}
     assert {(r.sku, r.forecast_date): r.predicted_qty for r in stored.collect()} == pytest.approx(anew)
+
+
+def test_past_forecasts_see_only_earlier_sales(spark, scratch_dir):
+    def sales(later):
+        start = dt.date(2024, 1, 1)
+        rows = [line(i, 1, f"{start + dt.timedelta(i)}T10:00:00Z", "A", "2") for i in range(0, 120, 2)]
+        rows += [line(500 + i, 1, f"{start + dt.timedelta(i)}T10:00:00Z", "B b", "1") for i in (3, 4, 5)]
+        rows += [line(900, 1, "2024-04-29T12:00:00Z", None, "1"), line(901, 1, "2024-04-01T09:00:00Z", "A", str(later))]
+        return write_tables(spark, {"order_lines": rows})
+
+    found = {(str(r.cutoff), r.sku): r for r in jobs.forecast_horizon_backtest(spark, sales(0), scratch_dir).collect()}
+    assert set(found) == {(cutoff, sku) for cutoff in ("2024-03-31", "2024-03-01", "2024-01-31") for sku in ("A", "B b")}
+    row = found["2024-03-31", "A"]
+    assert (str(row.last_date), row.actual_30d, row.naive_30d) == ("2024-03-29", 30.0, 30.0)
+    assert row.forecast_30d == pytest.approx(60.0)  # two units on each of 30 days, as days without sales are unknown
+    assert (found["2024-01-31", "B b"].actual_30d, found["2024-01-31", "B b"].naive_30d) == (0.0, 3.0)
+    errors = spark.read.parquet(f"{scratch_dir}/horizon_errors").orderBy("cutoff").collect()
+    assert [(r.skus, r.naive_mae) for r in errors] == [(2, 1.5)] * 3
+    again = {(str(r.cutoff), r.sku): r for r in jobs.forecast_horizon_backtest(spark, sales(7)).collect()}
+    assert again["2024-03-31", "A"].actual_30d == 37.0
+    assert all(again[key].forecast_30d == row.forecast_30d and again[key].naive_30d == row.naive_30d for key, row in found.items())

@@ -46,10 +46,7 @@ def pages_dir(spark):
     run2 = [page(3, 2, 1, [order(14, "2024-01-04T10:00:00Z", [("D", "1")])], last=False),
             page(4, 2, 2, None, status=500)]
     run3 = [page(5, 3, 1, [order(10, "2024-01-01T23:30:00-05:00", [("A", "5")])])]
-    folder = write_tables(spark, {"order_pages": run1 + run2 + run3})
-    failed_only = read_table(spark, folder, "order_pages").where("run_id = 2")
-    failed_only.coalesce(1).write.parquet(os.path.join(folder, "failed_pages.parquet"))
-    return folder
+    return write_tables(spark, {"order_pages": run1 + run2 + run3})
 
 
 def test_flattened_lines(spark, pages_dir):
