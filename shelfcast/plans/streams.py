@@ -1,7 +1,7 @@
 """Incremental reports run as streams over the raw tables.
 
-Each function streams a raw table from the data folder (the files matching its
-name, oldest first), runs the streaming query until everything available has
+Each function streams a raw table from the data folder (one file or a folder of
+them, oldest first), runs the streaming query until everything available has
 been processed, and returns the report as its sink holds it afterwards.
 Checkpoints and sinks go to a fresh folder below the shared checkpoint root.
 """
@@ -26,11 +26,11 @@ def _finish(query: StreamingQuery) -> None:
 
 
 def _lines(spark: SparkSession, data_dir: str):
-    return R.order_line_stream(spark, data_dir, "order_lines.parquet")
+    return R.order_line_stream(spark, tables.table_path(data_dir, "order_lines"), "*")
 
 
 def _pages(spark: SparkSession, data_dir: str):
-    return R.order_page_stream(spark, data_dir, "order_pages.parquet")
+    return R.order_page_stream(spark, tables.table_path(data_dir, "order_pages"), "*")
 
 
 def stream_daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:

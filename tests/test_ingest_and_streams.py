@@ -16,7 +16,7 @@ from shelfcast.functions import parsing as P
 from shelfcast.operators import planning as PL
 from shelfcast.operators.demand import daily_sales, sales_summary
 from shelfcast.operators.orders import sales_events
-from shelfcast.plans import ingest, jobs
+from shelfcast.plans import ingest, jobs, streams
 from shelfcast.sources import order_api, order_history
 from shelfcast.sources.tables import ORDER_LINES_SCHEMA, read_table
 from shelfcast.streaming import reports as R
@@ -207,3 +207,12 @@ def test_streams_survive_restart_and_late_lines(spark, scratch_dir):
     assert spark.read.parquet(dsink).count() == 4
     summary = {r.sku: (r.avg_daily_sales, r.days_sold) for r in R.current_sku_summary(spark, ssink).collect()}
     assert summary == {"A": (7.0, 2), "B": (1.0, 1)}
+
+
+def test_streams_read_tables_of_several_files(spark):
+    folder = write_tables(spark, {})
+    rows = [line(i, 1, "2024-03-10T10:00:00Z", "A", "1") for i in (1, 2, 3, 1)]
+    spark.createDataFrame(rows, ORDER_LINES_SCHEMA).repartition(2).write.mode("append").parquet(
+        os.path.join(folder, "order_lines.parquet"))
+    assert sorted(r.order_id for r in streams.stream_order_dedup(spark, folder).collect()) == [1, 2, 3]
+    assert [r.quantity for r in streams.stream_daily_sku_sales(spark, folder).collect()] == [4.0]
