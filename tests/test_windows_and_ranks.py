@@ -12,9 +12,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from rawdata import line, write_tables
+from shelfcast import session
 from shelfcast.operators import features as FE
 from shelfcast.operators.ranking import dense_order_rank, exact_quantile, with_rows_before
 from shelfcast.operators.sequence import hour_chunk, row_window_sum
+from shelfcast.plans import ingest
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -124,3 +127,13 @@ def test_rows_before_and_rank(spark):
     before = {r.k: r.rows_before for r in with_rows_before(distinct, [F.col("k").asc()],
                                                            partitions=5).collect()}
     assert before == {i: i for i in range(57)}
+
+
+@pytest.mark.parametrize("report", [
+    ingest.order_lines_dedup,
+])
+def test_longer_tables_are_spread_over_more_tasks(spark, monkeypatch, report):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    rows = [line(i, 1, f"2024-03-{1 + i // 50:02d}T10:00:00Z", f"S{i % 50}", "1") for i in range(1000)]
+    per_task = report(spark, write_tables(spark, {"order_lines": rows})).groupBy(F.spark_partition_id()).count()
+    assert 0 < max(r["count"] for r in per_task.collect()) < 300
