@@ -17,7 +17,7 @@ from shelfcast import session
 from shelfcast.operators import features as FE
 from shelfcast.operators.ranking import dense_order_rank, exact_quantile, with_rows_before
 from shelfcast.operators.sequence import hour_chunk, row_window_sum
-from shelfcast.plans import ingest
+from shelfcast.plans import features, ingest
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -131,6 +131,7 @@ def test_rows_before_and_rank(spark):
 
 @pytest.mark.parametrize("report", [
     ingest.order_lines_dedup,
+    features.forward_sales_label,
 ])
 def test_longer_tables_are_spread_over_more_tasks(spark, monkeypatch, report):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
