@@ -134,6 +134,7 @@ def test_rows_before_and_rank(spark):
     features.forward_sales_label,
     features.rolling_sales_label,
     features.backtest_features,
+    features.backtest_split,
 ])
 def test_longer_tables_are_spread_over_more_tasks(spark, monkeypatch, report):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
