@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.operators import master_data as M
 from shelfcast.plans.planning import COVERAGE_CTE
 from shelfcast.session import fresh_folder
-from shelfcast.sources import order_history, tables
+from shelfcast.sources import order_history, sinks, tables
 from shelfcast.streaming import reports as R
 
 
@@ -25,12 +25,18 @@ def _finish(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
+def _files(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and name pattern of a table's files: it is a folder of them or a single one."""
+    path = tables.table_path(data_dir, name)
+    return (path, "*") if sinks.is_folder(spark, path) else (data_dir, f"{name}.parquet")
+
+
 def _lines(spark: SparkSession, data_dir: str):
-    return R.order_line_stream(spark, tables.table_path(data_dir, "order_lines"), "*")
+    return R.order_line_stream(spark, *_files(spark, data_dir, "order_lines"))
 
 
 def _pages(spark: SparkSession, data_dir: str):
-    return R.order_page_stream(spark, tables.table_path(data_dir, "order_pages"), "*")
+    return R.order_page_stream(spark, *_files(spark, data_dir, "order_pages"))
 
 
 def stream_daily_sku_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,6 +67,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself; nothing happens where it is gone already."""
     fs, hpath = _fs_path(spark, path)

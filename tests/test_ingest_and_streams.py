@@ -216,3 +216,10 @@ def test_streams_read_tables_of_several_files(spark):
         os.path.join(folder, "order_lines.parquet"))
     assert sorted(r.order_id for r in streams.stream_order_dedup(spark, folder).collect()) == [1, 2, 3]
     assert [r.quantity for r in streams.stream_daily_sku_sales(spark, folder).collect()] == [4.0]
+
+
+def test_streams_read_tables_of_one_file(spark, scratch_dir):
+    rows = [line(i, 1, "2024-03-10T10:00:00Z", "A", "1") for i in (1, 2, 1)]
+    _write_part(spark, rows, scratch_dir, "order_lines")
+    assert os.path.isfile(os.path.join(scratch_dir, "order_lines.parquet"))
+    assert sorted(r.order_id for r in streams.stream_order_dedup(spark, scratch_dir).collect()) == [1, 2]
