@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -169,3 +170,17 @@ def test_split_depends_only_on_values(spark, data_root):
     n = a.count()
     share = a.where("is_test").count() / n
     assert n < 10_000 or abs(share - 0.2) <= 0.01
+
+
+def test_series_are_fitted_in_small_batches_of_whole_skus():
+    rows = pd.DataFrame({"sku": np.repeat(["a", "b", "c", "d", "e"], [3, 4, 40, 2, 9]), "y": np.arange(58)})
+    batches = list(FC.sku_batches((rows[i:i + 5] for i in range(0, 58, 5)), rows=10))
+    assert [list(batch["sku"].unique()) for batch in batches] == [["a", "b"], ["c", "d"], ["e"]]
+    assert pd.concat(batches)["y"].tolist() == list(range(58))
+
+
+def test_groups_without_rows_and_missing_values_on_both_sides():
+    x = np.array([[np.nan, 1.0], [np.nan, 2.0], [1.0, np.nan], [2.0, np.nan], [3.0, 1.0]])
+    y = np.array([9.0, 8.0, 1.0, 2.0, 9.5])
+    got = fit_predict(np.full(5, 1), x, y, np.array([0, 1, 1, 1, 1, 1, 2]), np.vstack([x[:1], x, x[:1]]), 3, n_trees=5)
+    np.testing.assert_allclose(got, [0.0, *_brute_boost(x, y, x, 5), 0.0], atol=1e-9)
