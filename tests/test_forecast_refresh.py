@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,17 @@ def test_only_changed_skus_are_fitted_again(spark, scratch_dir):
     assert len(snapshots.versions(spark, scratch_dir)) == 3
 
 
+def test_each_model_is_stored_once(spark, scratch_dir):
+    def refresh(rows):
+        jobs.refresh_forecasts(spark, spark.createDataFrame(rows, EVENTS), scratch_dir)
+        return Counter(row.sku for row in spark.read.parquet(f"{scratch_dir}/models").where("tree < 0").collect())
+
+    old = days("same", 1, 2, 3) + days("later", 1, 2, 3, 4, 5, 6)
+    assert refresh(old + days("edited", 5, 5, 5)) == {"same": 1, "later": 1, "edited": 1}
+    assert refresh(old[:-1] + days("later", 9, first=6) + days("edited", 5, 6, 5)) == {"same": 1, "later": 1, "edited": 2}
+    assert refresh(old + days("edited", 5, 6, 7)) == {"same": 1, "later": 1, "edited": 2}
+
+
 def test_refreshed_forecasts_equal_new_ones(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.001"
     events = spark.read.parquet(f"{data_dir}/order_lines.parquet")
