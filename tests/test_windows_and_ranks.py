@@ -141,3 +141,16 @@ def test_longer_tables_are_spread_over_more_tasks(spark, monkeypatch, report):
     rows = [line(i, 1, f"2024-03-{1 + i // 50:02d}T10:00:00Z", f"S{i % 50}", "1") for i in range(1000)]
     per_task = report(spark, write_tables(spark, {"order_lines": rows})).groupBy(F.spark_partition_id()).count()
     assert 0 < max(r["count"] for r in per_task.collect()) < 300
+
+
+def test_long_series_are_cut_into_chunks_of_a_bounded_number_of_rows(spark):
+    day = 86_400
+    assert FE.chunk_seconds(1_000_000, 0, 900 * day) == 50 * day
+    assert FE.chunk_seconds(10_000_000, 0, 9_000 * day) == 50 * day  # ten times as long a history
+    assert FE.chunk_seconds(10**12, 0, 900 * day) == 3600
+    # One sale an hour over years: with hourly chunks all rows were windowed again in one task.
+    rows = [line(i, 1, f"{dt.datetime(2020, 1, 1) + dt.timedelta(hours=i)}".replace(" ", "T") + "Z", "A", "1") for i in range(3000)]
+    series, partitions = features._series(spark, write_tables(spark, {"order_lines": rows}))
+    assert series.select("_c").distinct().count() <= 2
+    labels = FE.rolling_sales_label(series, partitions).collect()
+    assert len(labels) == 2993 and {row.target_sales for row in labels} == {7.0}
