@@ -154,3 +154,11 @@ def test_long_series_are_cut_into_chunks_of_a_bounded_number_of_rows(spark):
     assert series.select("_c").distinct().count() <= 2
     labels = FE.rolling_sales_label(series, partitions).collect()
     assert len(labels) == 2993 and {row.target_sales for row in labels} == {7.0}
+
+
+def test_backtest_rows_are_cut_into_chunks_of_a_bounded_number_of_rows(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(FE, "backtest_features", lambda *args, chunk_seconds, **more: found.append(chunk_seconds))
+    rows = [line(i, 1, f"20{20 + i}-01-01T00:00:00Z", "A", "1") for i in range(10)]
+    features.backtest_rows(spark, write_tables(spark, {"order_lines": rows}))
+    assert found[0] > 365 * 86_400
