@@ -2,9 +2,9 @@
 
 Consecutive windows that share a minimiser (the smallest hash of the short grams inside them)
 travel as one string to the bucket of that minimiser. A task packs the strings of a slice of text
-for each bucket, as packed ones take far less room in the shuffle; there are a few buckets for each
-shuffle partition, however large the corpus is. Past the shuffle the strings are plain rows again,
-sorted by minimiser within their partition. Equal windows have equal minimisers, so runs of whole
+for each bucket, as packed ones take far less room in the shuffle; each shuffle partition is one bucket,
+so that packs are large and compress well. Past the shuffle the strings are plain rows again, sorted by
+minimiser within their partition. Equal windows have equal minimisers, so runs of whole
 minimisers are judged one after the other, and most end at once: only one document holds them.
 """
 
@@ -24,9 +24,8 @@ from shelfcast.llm.arrow_text import buffers, byte_lengths, release_memory, slic
 from shelfcast.llm.bloom import BloomBits, build_filter, filter_bits
 from shelfcast.llm.components import saved
 
-PACK_BYTES = 2 << 20
+PACK_BYTES = 4 << 20
 JUDGED_BYTES = 2 << 20
-BUCKETS_PER_PARTITION = 4
 NULL_IDS = 1 << 40
 LAST_ID = (1 << 63) - 1
 RANGES = "array<struct<start:int,count:int>>"
@@ -77,7 +76,12 @@ PIECES = "key long, doc long, start int, count int, data binary"  # no data: kno
 # The columns of packed strings; ``more`` is what a string has over its count in bytes, often always the same.
 LAYOUT = {"key": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32, "more": np.int32}
 KEY_SHIFT = np.uint64(40)
-PACK_LEVEL = 6
+PACK_LEVEL = 8
+
+
+def _planes(column: np.ndarray) -> bytes:
+    """All first bytes, all second bytes and so on, which compress better than whole numbers."""
+    return column.view(np.uint8).reshape(len(column), -1).T.tobytes()
 
 
 def _packer(cut: Cut, buckets: int):
@@ -111,7 +115,7 @@ def _packer(cut: Cut, buckets: int):
                 data, ends = buffers(strings)[0].tobytes(), np.append(0, np.cumsum(size[order]))
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
                 packer = zstandard.ZstdCompressor(level=PACK_LEVEL)
-                packed = [packer.compress(b"".join([*(column[a:b].tobytes() for column in columns.values()), data[ends[a]:ends[b]]]))
+                packed = [packer.compress(b"".join([*(_planes(column[a:b]) for column in columns.values()), data[ends[a]:ends[b]]]))
                           for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(bucket[order][cuts[:-1]].astype(np.int32)), pa.array(np.diff(cuts).astype(np.int32)),
@@ -126,8 +130,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, packed in zip(batch.column("rows").to_pylist(), batch.column("packed")):
             whole, at, columns = zstandard.decompress(packed.as_py()), 0, {}
             for name, kind in LAYOUT.items():
-                columns[name] = np.frombuffer(whole, kind, rows, at)
-                at += columns[name].nbytes
+                size = np.dtype(kind).itemsize
+                planes = np.frombuffer(whole, np.uint8, rows * size, at).reshape(size, rows)
+                columns[name] = np.ascontiguousarray(planes.T).view(kind).ravel()
+                at += planes.nbytes
             ends = np.append(0, np.cumsum(columns["count"] + columns.pop("more"))).astype(np.int32)
             data = pa.Array.from_buffers(pa.binary(), rows, [None, pa.py_buffer(ends), pa.py_buffer(whole[at:])])
             columns["key"] = columns["key"].astype(np.int64)
@@ -208,8 +214,8 @@ def earlier_windows(docs: DataFrame, cut: Cut, judge: Judge) -> DataFrame:
     document.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = docs.mapInArrow(_packer(cut, BUCKETS_PER_PARTITION * partitions), "bucket int, rows int, packed binary")
-    return (packed.repartition(partitions, "bucket")
+    packed = docs.mapInArrow(_packer(cut, partitions), "bucket int, rows int, packed binary")
+    return (packed.repartitionById(partitions, "bucket")
             .select("rows", "packed").mapInArrow(_unpack, PIECES).sortWithinPartitions("key", "doc")
             .mapInArrow(_finder(judge), "doc long, start int, count int").groupBy("doc")
             .agg(F.collect_list(F.struct("start", "count")).alias("ranges")))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_rows import SCHEMA, documents, order
 from xxhash import xxh64_intdigest
 
-from shelfcast.llm import line_dedup, simhash_dedup, substring_dedup, suffix_dedup
+from shelfcast.llm import line_dedup, repeated_windows, simhash_dedup, substring_dedup, suffix_dedup
 
 SPACES = " \t\n\v\f\r"
 
@@ -88,6 +89,22 @@ def test_repeated_byte_strings_go_byte_by_byte(docs, rows):
     assert Counter(done) == expected
 
 
+def test_packed_strings_are_small_and_come_back_whole():
+    # Made-up prose: words of random letters.
+    rng = np.random.default_rng(7)
+    words = np.array(["".join(rng.choice(list("abcdefghijklmnopqrst"), n)) for n in rng.integers(2, 9, 3000)])
+    texts = [" ".join(words[np.minimum(rng.zipf(1.3, 500) - 1, 2999)]) for _ in range(1500)]
+    docs = pa.RecordBatch.from_pydict({"doc": list(range(1500)), "text": texts})
+    cut = suffix_dedup._cut_bytes(50)
+    packed = list(repeated_windows._packer(cut, 20)(iter([docs])))
+    rows = pa.Table.from_batches(repeated_windows._unpack(iter(packed))).to_pylist()
+    sent = [row for row in rows if row["data"]]
+    assert all(texts[row["doc"]].encode()[row["start"]:][:row["count"] + 49] == row["data"] for row in sent)
+    assert sum(row["count"] for row in sent) > 0.5 * sum(len(text) - 49 for text in texts)
+    size = sum(len(pack) for batch in packed for pack in batch["packed"].to_pylist())
+    assert size < 0.92 * sum(map(len, texts))
+
+
 def test_equal_prefix_groups_match_a_dictionary():
     draw = np.random.default_rng(3)
     data = np.concatenate([draw.integers(0, 2, 3000), np.zeros(500), draw.integers(0, 2, 3000)]).astype(np.uint8)
