@@ -76,7 +76,7 @@ PIECES = "key long, doc long, start int, count int, data binary"  # no data: kno
 # The columns of packed strings; ``more`` is what a string has over its count in bytes, often always the same.
 LAYOUT = {"key": np.uint32, "doc": np.int64, "start": np.int32, "count": np.int32, "more": np.int32}
 KEY_SHIFT = np.uint64(40)
-PACK_LEVEL = 8
+PACK_LEVEL = 9
 
 
 def _planes(column: np.ndarray) -> bytes:

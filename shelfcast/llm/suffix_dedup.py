@@ -21,7 +21,7 @@ from shelfcast.llm.repeated_windows import (Pieces, covered, document_order, ear
 
 MIN_BYTES = 50
 RESULT_BYTES = 1 << 20
-GRAM_BYTES = 10
+GRAM_BYTES = 9
 SEGMENT = 1 << 18
 SHALLOW_BYTES = 18
 
