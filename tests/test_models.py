@@ -159,6 +159,27 @@ def test_global_model_beats_mean_on_signal(spark):
     assert per.agg(F.sum("holdout_rows")).collect()[0][0] == mae.holdout_rows
 
 
+def test_global_model_is_fitted_on_bins_of_features_with_many_values(spark, monkeypatch):
+    fitted = []
+
+    class Counted(BT.GBTRegressor):
+        def fit(self, vectors):
+            fitted.append((vectors.count(), vectors.agg(F.sum("_weight")).first()[0]))
+            return super().fit(vectors)
+
+    monkeypatch.setattr(BT, "GBTRegressor", Counted)
+    price = F.when(F.col("id") % 5 > 0, F.col("id") / 100)
+    split = spark.range(4000).select(
+        F.lit("A").alias("sku"), F.lit(dt.datetime(2024, 1, 1)).alias("created_at"), F.lit(24.0).alias("available_quantity"),
+        F.lit(0.5).alias("trend_score"), price.alias("avg_market_price"), F.lit(0).alias("day_of_week"),
+        F.lit(1).alias("day_of_month"), F.coalesce(price, F.lit(90.0)).alias("target_sales"), (F.col("id") % 7 == 0).alias("is_test"))
+    scored, _ = BT.fit_and_score(split, n_trees=30)
+    assert fitted[0][0] <= 64 and fitted[0][1] == split.where("not is_test").count()
+    # Missing prices have a bin of their own, so their high sales do not mix with those of the lowest prices.
+    error = scored.groupBy(F.isnull("avg_market_price").alias("missing")).agg(F.max(F.abs(F.col("actual_sales") - F.col("predicted_sales"))))
+    assert all(worst < 6 for _, worst in error.collect())
+
+
 def test_split_depends_only_on_values(spark, data_root):
     from shelfcast.plans import features
     a = features.backtest_split(spark, f"{data_root}/sf0.01")
